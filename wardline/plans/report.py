@@ -17,7 +17,7 @@ from wardline.operators import alerts as A
 from wardline.operators import quality as Q
 from wardline.operators import runs as R
 from wardline.plans.operations import ledger, snapshots
-from wardline.plans.store import store_tables
+from wardline.plans.store import total_counts as store_totals
 from wardline.plans.triage import register_rows
 from wardline.session import fresh_dir
 
@@ -52,7 +52,7 @@ def daily_report(spark: SparkSession, root: str, first: dt.date = DEFAULT_FIRST,
     c = F.col
     runs, quality, triage, alerts = _report_parts(spark, root, first, last, threshold)
     per_day_alerts = alerts.groupBy("day").agg(F.count(F.lit(1)).alias("alerts"))
-    patients, admissions, radiographs = store_tables(spark, root)
+    totals = store_totals(spark, root)
     zero = F.lit(0).cast("bigint")
     empty_quality = F.create_map().cast(
         "map<string,struct<total:int,valid:int,rejected:int,rejection_rate:double>>")
@@ -67,9 +67,8 @@ def daily_report(spark: SparkSession, root: str, first: dt.date = DEFAULT_FIRST,
         (F.coalesce(c("grave"), zero) + F.coalesce(c("medio"), zero) + F.coalesce(c("leve"), zero))
         .alias("triage_total"),
         F.coalesce(c("alerts"), zero).alias("alerts"),
-        patients.agg(F.count(F.lit(1))).scalar().alias("patients"),
-        admissions.agg(F.count(F.lit(1))).scalar().alias("admissions"),
-        radiographs.agg(F.count(F.lit(1))).scalar().alias("radiographs"),
+        *[totals.select(name).scalar().alias(name)
+          for name in ("patients", "admissions", "radiographs")],
         F.lit(float(threshold)).alias("threshold")).orderBy("day")
 
 

@@ -74,10 +74,13 @@ def unnest_admissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored patients, embedded admissions and radiographs, counted on the flat tables."""
     patients, admissions, radiographs = store_tables(spark, root)
-    return patients.agg(F.count(F.lit(1)).alias("patients")).select(
-        "patients", admissions.agg(F.count(F.lit(1))).scalar().alias("admissions"),
-        radiographs.agg(F.count(F.lit(1))).scalar().alias("radiographs"))
+    tagged = (patients.select(F.lit("patients").alias("t"))
+              .unionByName(admissions.select(F.lit("admissions").alias("t")))
+              .unionByName(radiographs.select(F.lit("radiographs").alias("t"))))
+    return tagged.agg(*[F.count_if(F.col("t") == name).alias(name)
+                        for name in ("patients", "admissions", "radiographs")])
 
 
 def page_patients(spark: SparkSession, root: str, limit: int = 50, offset: int = 0) -> DataFrame:
@@ -182,3 +185,34 @@ PAGE_ADMISSIONS_SQL = f"""WITH {_batched_cte()}
 SELECT patient_external_id, admission_date, department, status, diagnosis_category,
        (SELECT count(*) FROM store_a) AS total
 FROM store_a ORDER BY patient_external_id, admission_date, department LIMIT 50"""
+
+
+def _store_with_images():
+    from wardline.plans.radiographs import INGEST_CTE
+
+    return f"""{_batched_cte()}, {INGEST_CTE},
+attached AS (SELECT f.* FROM firsts f WHERE f.patient_external_id IN (SELECT external_id FROM store_p))"""
+
+
+TOTAL_COUNTS_SQL = f"""WITH {_store_with_images()}
+SELECT (SELECT count(*) FROM store_p) AS patients, (SELECT count(*) FROM store_a) AS admissions,
+       (SELECT count(*) FROM attached) AS radiographs"""
+
+_AS_OF = "DATE '2026-01-01'"
+PATIENT_LOOKUP_SQL = f"""WITH {_store_with_images()}
+SELECT p.external_id, p.name,
+  CAST(floor(((year({_AS_OF}) - year(b)) * 12 + month({_AS_OF}) - month(b)
+    + CASE WHEN day({_AS_OF}) = day(b)
+             OR (day({_AS_OF}) = day(last_day({_AS_OF})) AND day(b) = day(last_day(b)))
+           THEN 0 ELSE (day({_AS_OF}) - day(b)) / 31.0 END) / 12) AS INTEGER) AS age,
+  CAST((SELECT count(*) FROM store_a a WHERE a.patient_external_id = p.external_id) AS INTEGER)
+    AS admissions_count,
+  CAST((SELECT count(*) FROM attached r WHERE r.patient_external_id = p.external_id) AS INTEGER)
+    AS radiographs_count
+FROM (SELECT *, try_cast(rtrim(birth_date, chr(13) || chr(10)) AS DATE) AS b FROM store_p) p
+WHERE p.external_id IN ('HOSP-000007', 'HOSP-999999', 'hosp-000007')"""
+
+UPSERT_COUNTS_SQL = f"""WITH {_batched_cte()}
+SELECT k.batch_folder, count(*) FILTER (WHERE k.batch_folder = l.first_batch) AS upserted,
+       count(*) FILTER (WHERE k.batch_folder <> l.first_batch) AS modified
+FROM kept_pb k JOIN last_b l USING (external_id) GROUP BY k.batch_folder"""

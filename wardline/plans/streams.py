@@ -42,3 +42,41 @@ def alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "alerts")
     run_alert_stream(spark, root, f"{work}/out", f"{work}/checkpoint")
     return alert_stream.emitted(spark, f"{work}/out")
+
+
+# ---------------------------------------------------------------- DuckDB SQL
+def _alerts_sql():
+    from wardline.plans.operations import ALERTS_FEED_SQL
+
+    return ALERTS_FEED_SQL
+
+
+ALERTS_STREAM_SQL = _alerts_sql()
+
+
+def _paired_sql():
+    from wardline.plans.records import ADMISSION_REASON_SQL, PATIENT_REASON_SQL
+    from wardline.plans.store import _batched_cte
+
+    folder = "regexp_extract(source_file, '^(.*)/[^/]*$', 1)"
+    return f"""WITH {_batched_cte()},
+p_rej AS (SELECT {folder} AS batch_folder, count(*) AS n FROM raw_patients
+          WHERE ({PATIENT_REASON_SQL}) IS NOT NULL GROUP BY 1),
+a_rej AS (SELECT {folder} AS batch_folder, count(*) AS n FROM raw_admissions
+          WHERE ({ADMISSION_REASON_SQL}) IS NOT NULL GROUP BY 1),
+orph AS (SELECT batch_folder, count(*) AS n FROM dedup_a d
+         WHERE NOT EXISTS (SELECT 1 FROM kept_p k WHERE k.batch_folder = d.batch_folder
+                           AND k.external_id = d.patient_external_id) GROUP BY 1),
+kp AS (SELECT batch_folder, count(*) AS n FROM kept_p GROUP BY 1),
+ka AS (SELECT batch_folder, count(*) AS n FROM kept_a GROUP BY 1)
+SELECT b.batch_folder, b.ready_at, 'success' AS status,
+       CAST(coalesce(kp.n, 0) + coalesce(ka.n, 0) AS INTEGER) AS records_processed,
+       CAST(coalesce(p_rej.n, 0) + coalesce(a_rej.n, 0) + coalesce(orph.n, 0) AS INTEGER)
+         AS records_rejected,
+       0 AS images_processed
+FROM batches b LEFT JOIN kp USING (batch_folder) LEFT JOIN ka USING (batch_folder)
+  LEFT JOIN p_rej USING (batch_folder) LEFT JOIN a_rej USING (batch_folder)
+  LEFT JOIN orph USING (batch_folder)"""
+
+
+PAIRED_BATCH_STREAM_SQL = _paired_sql()
