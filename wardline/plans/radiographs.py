@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.operators import images as I
 from wardline.operators.numbering import number_within
 from wardline.operators.paging import page
+from wardline.plans import store as store_sql
 from wardline.plans.store import batched
 from wardline.sources.tables import read_table
 
@@ -86,32 +87,7 @@ def image_fetch(spark: SparkSession, root: str, keys: DataFrame | None = None) -
 
 
 # ---------------------------------------------------------------- DuckDB SQL
-INGEST_CTE = r"""ing0 AS (
-  SELECT DISTINCT path, modification_time, length, regexp_extract(path, '[^/]*$') AS filename,
-    CASE WHEN NOT suffix(lower(regexp_extract(path, '[^/]*$')), '.png') THEN 'not png'
-         WHEN NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^HOSP-[0-9]{6}_') THEN 'no patient prefix'
-         WHEN NOT coalesce(starts_with(hex(content), '89504E470D0A1A0A'), false) THEN 'bad signature'
-    END AS skip_reason
-  FROM radiograph_uploads
-  WHERE starts_with(path, 'landing/radiographs/') AND NOT contains(substr(path, 21), '/')),
-ing AS (
-  SELECT path, modification_time, filename,
-    CASE WHEN skip_reason IS NULL THEN substr(filename, 1, 11) END AS patient_external_id,
-    CASE WHEN skip_reason IS NULL THEN substr(filename, 1, 11) || '/' || filename END AS object_key,
-    CASE WHEN skip_reason IS NULL THEN length END AS file_size_bytes, skip_reason
-  FROM ing0),
-adm AS (SELECT * FROM ing WHERE skip_reason IS NULL),
-synced AS (SELECT object_key, CAST(count(*) AS INTEGER) AS versions,
-    (list(file_size_bytes ORDER BY modification_time DESC, path DESC))[1] AS stored_length,
-    max(modification_time) AS stored_modification_time, min(modification_time) AS first_seen,
-    CAST(count(*) - 1 AS INTEGER) AS overwritten
-  FROM adm GROUP BY object_key),
-firsts AS (SELECT object_key,
-    (list(patient_external_id ORDER BY modification_time, path))[1] AS patient_external_id,
-    (list(filename ORDER BY modification_time, path))[1] AS original_filename,
-    (list(file_size_bytes ORDER BY modification_time, path))[1] AS file_size_bytes,
-    min(modification_time) AS ingested_at
-  FROM adm GROUP BY object_key)"""
+INGEST_CTE = store_sql.IMAGE_INGEST_CTE
 
 
 def _attached_cte():
