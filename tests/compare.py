@@ -36,7 +36,7 @@ def norm(value):
     if isinstance(value, dict):
         return tuple(sorted((str(k), norm(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
+        return tuple(sorted((str(k), norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         if value and all(isinstance(v, tuple) and len(v) == 2 for v in value):
             # DuckDB returns maps as lists of (key, value) pairs in some paths

@@ -265,3 +265,33 @@ CLASSIFICATION_LOOKUP_SQL = f"""WITH {_set_classification_cte()}
 SELECT image_ref AS object_key, {_threshold_sql()} AS predicted_class, model_version,
        scored_at AS predicted_at, 'covid_threshold_0.35' AS decision_rule
 FROM sc WHERE matched"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_EVAL},
+th AS (SELECT unnest([0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50]::DOUBLE[]) AS t),
+sp AS (SELECT ev.model_version, th.t, ev.actual, {_threshold_sql('th.t')} AS predicted
+       FROM ev JOIN th ON true),
+sp2 AS (SELECT * FROM sp WHERE predicted IS NOT NULL),
+sper AS (SELECT model_version, t, k.c AS class,
+           count(*) FILTER (WHERE actual = k.c AND predicted = k.c) AS tp,
+           count(*) FILTER (WHERE predicted = k.c) AS np, count(*) FILTER (WHERE actual = k.c) AS na
+         FROM sp2 JOIN (VALUES ('Normal'), ('Pneumonia'), ('COVID-19')) k(c) ON true GROUP BY ALL),
+sprf AS (SELECT *, coalesce(tp / nullif(np, 0), 0.0) AS p, coalesce(tp / nullif(na, 0), 0.0) AS r FROM sper),
+sprf2 AS (SELECT *, coalesce(2 * p * r / nullif(p + r, 0), 0.0) AS f FROM sprf),
+sall AS (SELECT model_version, t, coalesce(count(*) FILTER (WHERE actual = predicted) / nullif(count(*), 0), 0.0)
+           AS accuracy FROM sp2 GROUP BY ALL),
+swide AS (SELECT s.model_version, s.t AS threshold, a.accuracy,
+            coalesce(avg(s.f) FILTER (WHERE s.na + s.np > 0), 0.0) AS macro_f1,
+            max(s.r) FILTER (WHERE s.class = 'COVID-19') AS covid_recall,
+            max(s.p) FILTER (WHERE s.class = 'COVID-19') AS covid_precision,
+            max(s.r) FILTER (WHERE s.class = 'Normal') AS normal_recall
+          FROM sprf2 s JOIN sall a ON a.model_version = s.model_version AND a.t = s.t
+          GROUP BY s.model_version, s.t, a.accuracy),
+base AS (SELECT model_version, max(macro_f1) FILTER (WHERE class = 'overall') AS bf1,
+                max(recall) FILTER (WHERE class = 'Normal') AS bnr
+         FROM metrics WHERE rule = 'argmax' GROUP BY model_version),
+pick AS (SELECT w.model_version, w.threshold FROM swide w JOIN base b USING (model_version)
+         WHERE w.macro_f1 > b.bf1 AND w.covid_precision > 0.75 AND w.normal_recall >= b.bnr - 0.05
+         QUALIFY row_number() OVER (PARTITION BY w.model_version
+                                    ORDER BY w.covid_recall DESC, w.threshold) = 1)
+SELECT w.*, p.threshold IS NOT NULL AS selected
+FROM swide w LEFT JOIN pick p ON p.model_version = w.model_version AND p.threshold = w.threshold"""

@@ -122,6 +122,43 @@ def report_export(spark: SparkSession, root: str, first: dt.date = DEFAULT_FIRST
     rendered = render(report, alerts)
     out = out or fresh_dir(spark, "reports")
     written = rendered.select(F.date_format("day", "yyyy-MM-dd").alias("day"), "text")
-    written.write.mode("overwrite").partitionBy("day").text(out)
+    # one task per day, so each day's report is one file
+    written.repartition("day").write.mode("overwrite").partitionBy("day").text(out)
     return spark.read.text(out, wholetext=True).select(F.col("day").cast("date").alias("day"),
                                        F.col("value").alias("text"))
+
+
+# ---------------------------------------------------------------- DuckDB SQL
+def _daily_report_sql():
+    from wardline.plans.operations import _ALL_ALERTS
+    from wardline.plans.store import IMAGE_INGEST_CTE, _batched_cte
+
+    return f"""WITH {_ALL_ALERTS}, {_batched_cte()}, {IMAGE_INGEST_CTE},
+att AS (SELECT * FROM firsts WHERE patient_external_id IN (SELECT external_id FROM store_p)),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+dr AS (SELECT CAST(started_at AS DATE) AS day, count(*) AS runs_in_day,
+              count(*) FILTER (WHERE status = 'failed') AS failed_in_day,
+              (list(id ORDER BY started_at DESC, id DESC))[1] AS last_run_id
+       FROM ledger GROUP BY 1),
+lq AS (SELECT CAST(recorded_at AS DATE) AS day, dimension, total, valid, rejected, rejection_rate
+       FROM quality_snapshots
+       QUALIFY row_number() OVER (PARTITION BY CAST(recorded_at AS DATE), dimension
+                                  ORDER BY recorded_at DESC, snapshot_id DESC) = 1),
+qm AS (SELECT day, map_from_entries(list((dimension, {{'total': total, 'valid': valid,
+         'rejected': rejected, 'rejection_rate': rejection_rate}}))) AS quality FROM lq GROUP BY day),
+tr AS (SELECT CAST(triaged_at AS DATE) AS day, count(*) FILTER (WHERE level = 'grave') AS grave,
+              count(*) FILTER (WHERE level = 'medio') AS medio,
+              count(*) FILTER (WHERE level = 'leve') AS leve FROM registered GROUP BY 1),
+al AS (SELECT CAST(created_at AS DATE) AS day, count(*) AS n FROM alerts GROUP BY 1)
+SELECT d.day, coalesce(dr.runs_in_day, 0) AS runs_in_day, coalesce(dr.failed_in_day, 0) AS failed_in_day,
+       dr.last_run_id, coalesce(qm.quality, MAP {{}}) AS quality,
+       coalesce(tr.grave, 0) AS grave, coalesce(tr.medio, 0) AS medio, coalesce(tr.leve, 0) AS leve,
+       coalesce(tr.grave, 0) + coalesce(tr.medio, 0) + coalesce(tr.leve, 0) AS triage_total,
+       coalesce(al.n, 0) AS alerts, (SELECT count(*) FROM store_p) AS patients,
+       (SELECT count(*) FROM store_a) AS admissions, (SELECT count(*) FROM att) AS radiographs,
+       0.10::DOUBLE AS threshold
+FROM days d LEFT JOIN dr USING (day) LEFT JOIN qm USING (day) LEFT JOIN tr USING (day)
+  LEFT JOIN al USING (day) ORDER BY d.day"""
+
+
+DAILY_REPORT_SQL = _daily_report_sql()

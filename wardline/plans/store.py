@@ -242,3 +242,22 @@ UPSERT_COUNTS_SQL = f"""WITH {_batched_cte()}
 SELECT k.batch_folder, count(*) FILTER (WHERE k.batch_folder = l.first_batch) AS upserted,
        count(*) FILTER (WHERE k.batch_folder <> l.first_batch) AS modified
 FROM kept_pb k JOIN last_b l USING (external_id) GROUP BY k.batch_folder"""
+
+NEST_PATIENT_DOCUMENTS_SQL = f"""WITH {_store_with_images()}
+SELECT p.external_id, p.name, p.birth_date, p.gender, p.blood_type,
+  CAST(floor(((year({_AS_OF}) - year(b)) * 12 + month({_AS_OF}) - month(b)
+    + CASE WHEN day({_AS_OF}) = day(b)
+             OR (day({_AS_OF}) = day(last_day({_AS_OF})) AND day(b) = day(last_day(b)))
+           THEN 0 ELSE (day({_AS_OF}) - day(b)) / 31.0 END) / 12) AS INTEGER) AS age,
+  coalesce((SELECT list({{'admission_date': a.admission_date, 'discharge_date': a.discharge_date,
+                         'department': a.department, 'diagnosis_code': a.diagnosis_code,
+                         'diagnosis_description': a.diagnosis_description, 'status': a.status,
+                         'diagnosis_category': a.diagnosis_category}}
+                        ORDER BY a.admission_date, a.department)
+            FROM store_a a WHERE a.patient_external_id = p.external_id), []) AS admissions,
+  coalesce((SELECT list({{'object_key': r.object_key, 'original_filename': r.original_filename,
+                         'file_size_bytes': r.file_size_bytes, 'ingested_at': r.ingested_at}}
+                        ORDER BY r.object_key)
+            FROM attached r WHERE r.patient_external_id = p.external_id), []) AS radiographs,
+  p.created_at, p.updated_at
+FROM (SELECT *, try_cast(rtrim(birth_date, chr(13) || chr(10)) AS DATE) AS b FROM store_p) p"""
