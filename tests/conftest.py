@@ -15,12 +15,10 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="wardline-tests", shuffle_partitions=4)
+    folder = tempfile.mkdtemp(prefix="wardline-tests-")
+    session = build_session("local[4]", app_name="wardline-tests", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="wardline-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 

@@ -45,9 +45,7 @@ def work_root(spark: SparkSession) -> str:
     executor can reach. Only a local-mode session without one gets a fresh
     temporary folder, which is then registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -56,7 +54,6 @@ def work_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     root = tempfile.mkdtemp(prefix="wardline-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
