@@ -81,3 +81,38 @@ def test_alert_stream_equals_feed_and_survives_restart(spark, request, folder):
     assert diff(got, want) == ([], [])
     streams.run_alert_stream(spark, root, f"{work}/out", f"{work}/checkpoint")
     assert len(spark_rows(streams.alert_stream.emitted(spark, f"{work}/out"))) == len(want)
+
+
+def test_radiograph_intake_rerun_changes_nothing(spark, sf001):
+    from wardline.plans import radiographs
+    from wardline.plans.store import batched
+
+    store = new_store(spark)
+    patients = batched(spark, sf001).upserted_patients().select("external_id")
+    uploads = radiographs.uploads(spark, sf001)
+    first = radiographs.run_radiograph_intake(spark, uploads, patients, store, "i1").first()
+    images = store.current("images").select("object_key", "modification_time", "length")
+    meta = store.current("radiographs")
+    second = radiographs.run_radiograph_intake(spark, uploads, patients, store, "i2").first()
+    assert first.asDict() == second.asDict()
+    now_images = store.current("images").select("object_key", "modification_time", "length")
+    assert images.exceptAll(now_images).isEmpty() and now_images.exceptAll(images).isEmpty()
+    assert store.current("radiographs").exceptAll(meta).isEmpty()
+    ledger = {r.id: r for r in operations.R.fold_run_events(store.read("run_events")).collect()}
+    assert ledger["i1"].images_processed == first.admitted
+
+
+def test_triage_registration_only_inserts(spark, sf001):
+    from wardline.plans import triage
+
+    store = new_store(spark)
+    rows = triage.register_rows(spark, sf001)
+    triage.register_into(store, rows, "t1")
+    before = store.current("triage_patients")
+    n = before.count()
+    assert n == rows.filter(F.col("status") == "registered").count()
+    triage.register_into(store, rows, "t2")
+    after = store.current("triage_patients")
+    assert after.count() == n and after.exceptAll(before).isEmpty()
+    quarantined = store.read("triage_quarantine").filter(F.col("run_id") == "t1").count()
+    assert quarantined == rows.filter(F.col("status").isin("rejected", "refused")).count()

@@ -98,9 +98,26 @@ def upload_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores(spark, root).filter(~F.col("image_ref").startswith(UPLOAD_REFS_EXCLUDE))
 
 
-def set_classification(spark: SparkSession, root: str,
-                       score_rows: DataFrame | None = None) -> DataFrame:
-    """Latest score per upload key written onto its attached radiograph.
+def set_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Latest score per upload key, written onto the attached radiographs' classification table."""
+    from wardline.plans.etl import Store
+    from wardline.session import fresh_dir
+
+    rows = classify_latest(spark, root)
+    store = Store(spark, fresh_dir(spark, "store"))
+    written = store.commit("classifications", rows.filter(F.col("matched")).select(
+        F.col("image_ref").alias("object_key"), "predicted_class", "probabilities",
+        "model_version", "predicted_at", F.lit(THRESHOLD_RULE).alias("decision_rule")),
+        "scores", key=("object_key",))
+    unmatched = rows.filter(~F.col("matched"))
+    return written.select(F.col("object_key").alias("image_ref"), F.lit(True).alias("matched"),
+                          "predicted_class", "model_version", "predicted_at",
+                          "probabilities").unionByName(unmatched)
+
+
+def classify_latest(spark: SparkSession, root: str,
+                    score_rows: DataFrame | None = None) -> DataFrame:
+    """Latest score per upload key, matched against attached radiographs (nothing written).
 
     ``score_rows`` defaults to the stored upload scores; the classification
     of a key is that of its latest row, any model version.
@@ -125,7 +142,7 @@ def set_classification(spark: SparkSession, root: str,
 
 def stored_classifications(spark: SparkSession, root: str) -> DataFrame:
     """Classifications as written on attached radiographs, with their decision rule."""
-    return set_classification(spark, root).filter(F.col("matched")).withColumn(
+    return classify_latest(spark, root).filter(F.col("matched")).withColumn(
         "decision_rule", F.lit(THRESHOLD_RULE))
 
 

@@ -25,8 +25,20 @@ def image_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingested(spark, root)
 
 
+def _new_store(spark: SparkSession):
+    from wardline.plans.etl import Store
+    from wardline.session import fresh_dir
+
+    return Store(spark, fresh_dir(spark, "store"))
+
+
 def image_sync(spark: SparkSession, root: str) -> DataFrame:
-    return I.sync(ingested(spark, root)).drop("stored_path")
+    """Per object key: versions and the stored (latest) one; the bytes are written keyed by key."""
+    ing = ingested(spark, root)
+    synced = I.sync(ing)
+    _new_store(spark).commit("images", I.stored_images(uploads(spark, root), synced), "sync",
+                             key=("object_key",))
+    return synced.drop("stored_path")
 
 
 def stored_images(spark: SparkSession, root: str) -> DataFrame:
@@ -39,10 +51,57 @@ def attach_radiographs(spark: SparkSession, root: str) -> DataFrame:
     return I.attach(ingested(spark, root), patients)
 
 
+def run_radiograph_intake(spark: SparkSession, uploads_df: DataFrame, patient_ids: DataFrame,
+                          store, run_id: str | None = None) -> DataFrame:
+    """Admit uploads, store latest bytes and first-write metadata, record the run.
+
+    Writes the image store (keyed by object_key), the radiograph metadata
+    of attached images (insert-only: keys already stored keep their first
+    metadata), the skipped files with their reasons and the orphan images;
+    the run ledger gets images_processed = admitted files. Returns the
+    one-row summary.
+    """
+    import uuid
+
+    from wardline.operators.merge import insert_only
+
+    run_id = run_id or str(uuid.uuid4())
+    store.event(run_id, "start", "radiograph_intake", "running",
+                {"records_processed": 0, "records_rejected": 0, "images_processed": 0})
+    try:
+        ing = store.commit("uploads_seen", I.ingest(uploads_df), run_id)
+        synced = I.sync(ing)
+        stored = store.current("images")
+        latest = I.stored_images(uploads_df, synced)
+        if stored is not None:
+            latest = stored.join(latest.select("object_key"), "object_key", "left_anti").unionByName(latest)
+        store.commit("images", latest, run_id, key=("object_key",))
+        attached = I.attach(ing, patient_ids)
+        known = store.current("radiographs")
+        new, _ = insert_only(None if known is None else known.select(
+            F.col("object_key").alias("external_id")),
+            attached.filter(F.col("attached")).withColumn("external_id", F.col("object_key")))
+        merged = new.drop("external_id") if known is None else known.unionByName(new.drop("external_id"))
+        store.commit("radiographs", merged, run_id, key=("object_key",))
+        store.append("skipped_uploads", ing.filter(F.col("skip_reason").isNotNull())
+                     .withColumn("run_id", F.lit(run_id)))
+        store.append("orphan_images", attached.filter(~F.col("attached"))
+                     .withColumn("run_id", F.lit(run_id)))
+        summary = store.commit("intake_summary", I.intake_summary(ing, synced, attached), run_id)
+        row = summary.select("admitted", "skipped").first()
+        store.event(run_id, "finish", None, "success",
+                    {"records_processed": 0, "records_rejected": int(row.skipped),
+                     "images_processed": int(row.admitted)})
+        return summary
+    except Exception as exc:
+        store.event(run_id, "finish", None, "failed", error=f"{type(exc).__name__}: {exc}")
+        raise
+
+
 def radiograph_ingest_run(spark: SparkSession, root: str) -> DataFrame:
-    ing = ingested(spark, root)
+    """The whole intake over all uploads into a fresh store; one summary row."""
     patients = batched(spark, root).upserted_patients().select("external_id")
-    return I.intake_summary(ing, I.sync(ing), I.attach(ing, patients))
+    return run_radiograph_intake(spark, uploads(spark, root), patients, _new_store(spark))
 
 
 def unnest_radiographs(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,17 @@ def batched(spark: SparkSession, root: str) -> S.BatchedRecords:
     return S.BatchedRecords(raw_patients(spark, root), raw_admissions(spark, root))
 
 
+def _new_store(spark: SparkSession):
+    from wardline.plans.etl import Store
+    from wardline.session import fresh_dir
+
+    return Store(spark, fresh_dir(spark, "store"))
+
+
 def upsert_patients(spark: SparkSession, root: str) -> DataFrame:
-    return batched(spark, root).upserted_patients()
+    """The patient store after every ready batch, written keyed by external_id."""
+    return _new_store(spark).commit("patients", batched(spark, root).upserted_patients(),
+                                    "batches", key=("external_id",))
 
 
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -38,9 +47,16 @@ def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replace_admissions(spark: SparkSession, root: str) -> DataFrame:
-    return batched(spark, root).stored_admissions().select(
-        "patient_external_id", "admission_date", "department", "discharge_date",
-        "diagnosis_code", "diagnosis_category", "status", S.BATCH)
+    """The admission store after every ready batch, written keyed by patient, date, department.
+
+    Only the admission table is written; radiographs are a separate table
+    and stay untouched.
+    """
+    stored = batched(spark, root).stored_admissions()
+    written = _new_store(spark).commit(
+        "admissions", stored, "batches", key=("patient_external_id", "admission_date", "department"))
+    return written.select("patient_external_id", "admission_date", "department", "discharge_date",
+                          "diagnosis_code", "diagnosis_category", "status", S.BATCH)
 
 
 def insert_only_patients(spark: SparkSession, root: str) -> DataFrame:

@@ -177,8 +177,12 @@ def batch_classify(spark: SparkSession, root: str, job: Training | None = None)
     uploads = stored_images(spark, root).select(F.col("object_key").alias("image_ref"), "content")
     feats = X.features(X.preprocess(uploads))
     scored = M.score(job.model, feats)
-    return scored.select(
+    rows = scored.select(
         F.col("image_ref").alias("object_key"), "probabilities",
         threshold_class(F.col("probabilities")).alias("predicted_class"),
         F.lit(THRESHOLD_RULE).alias("decision_rule"), F.lit(job.version).alias("model_version"),
         F.current_timestamp().alias("predicted_at"))
+    from wardline.plans.etl import Store
+
+    return Store(spark, f"{job.work}/store").commit("classifications", rows, job.version,
+                                                     key=("object_key",))

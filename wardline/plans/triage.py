@@ -51,10 +51,36 @@ def register_rows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     return ops.register(requests(spark, root), as_of)
 
 
+def register_into(store, rows: DataFrame, run_id: str = "triage") -> DataFrame:
+    """Insert registered patients (never updating a stored id) and quarantine the rest.
+
+    ``rows`` are register rows; they are staged once, the new patient
+    documents are inserted into ``triage_patients`` and rejected or refused
+    requests are appended to ``triage_quarantine`` with their reason.
+    Returns the staged rows.
+    """
+    from wardline.operators.merge import insert_only
+
+    staged = store.commit("triage_register", rows, run_id)
+    patients = ops.registered_patients(staged)
+    stored = store.current("triage_patients")
+    new, _ = insert_only(None if stored is None else stored.select("external_id"), patients)
+    store.commit("triage_patients", new if stored is None else stored.unionByName(new), run_id,
+                 key=("external_id",))
+    store.append("triage_quarantine", staged.filter(F.col("status").isin("rejected", "refused"))
+                 .select("request_id", "status", "rejection_reason", "name", "gender", "birth_date",
+                         F.lit(run_id).alias("run_id")))
+    return staged
+
+
 def triage_register(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return register_rows(spark, root, as_of).select(
-        "request_id", "status", "external_id", "level", "score", "reasons", "triaged_at",
-        "rejection_reason")
+    """Register every request into a fresh store; one row per request with its outcome."""
+    from wardline.plans.etl import Store
+    from wardline.session import fresh_dir
+
+    staged = register_into(Store(spark, fresh_dir(spark, "store")), register_rows(spark, root, as_of))
+    return staged.select("request_id", "status", "external_id", "level", "score", "reasons",
+                         "triaged_at", "rejection_reason")
 
 
 def triage_level_counts(spark: SparkSession, root: str, day: dt.date | None = None,
