@@ -26,6 +26,39 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+MAX_SHUFFLE_PARTITIONS = 65536
+
+
+def cluster_conf(input_bytes: int, executor_cores_total: int,
+                 target_partition_bytes: int = TARGET_PARTITION_BYTES,
+                 max_partitions: int = MAX_SHUFFLE_PARTITIONS) -> dict:
+    """Settings for a cluster run over ``input_bytes`` of input.
+
+    The initial shuffle width gives each post-shuffle task about one target
+    partition of the input, at least two waves of the cluster's cores and
+    at most ``max_partitions`` (map-output bookkeeping grows with map tasks
+    times reduce tasks, and the jobs shuffle projected, partially
+    aggregated rows, far fewer bytes than they scan). Adaptive execution
+    then coalesces small partitions and splits skewed ones at the target
+    size, so tasks fit executor memory and spill rarely.
+    """
+    wanted = -(-int(input_bytes) // target_partition_bytes)
+    width = min(max_partitions, max(2 * executor_cores_total, wanted))
+    conf = dict(RECOMMENDED_CONF)
+    conf.update({
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(8 * 1024 * 1024),
+    })
+    conf.pop("spark.ui.showConsoleProgress", None)
+    return conf
+
+
 def build_session(master: str = "local[*]", app_name: str = "wardline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with RECOMMENDED_CONF, for scripts and tests."""
