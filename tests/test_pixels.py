@@ -103,3 +103,36 @@ def test_preprocess_statuses(spark):
     assert max(got["ok"].pixels) == pytest.approx(128 / 255, abs=1e-6)
     assert (got["small"].reason, got["empty"].reason, got["broken"].reason) == (
         "too small", "empty", "undecodable")
+
+
+def encode_rgb(rgb: np.ndarray, kind: int) -> bytes:
+    """An 8-bit RGB PNG with one filter type on every row, for test inputs only."""
+    h, w, _ = rgb.shape
+    rows = rgb.reshape(h, w * 3).astype(np.int32)
+    raw = bytearray()
+    prev = np.zeros(w * 3, dtype=np.int32)
+    for line in rows:
+        left = np.concatenate([[0, 0, 0], line[:-3]])
+        if kind == 1:
+            out = line - left
+        elif kind == 3:
+            out = line - ((left + prev) >> 1)
+        else:
+            out = line
+        raw.append(kind)
+        raw.extend((out & 0xFF).astype(np.uint8).tobytes())
+        prev = line
+
+    def chunk(tag, body):
+        return struct.pack(">I", len(body)) + tag + body + struct.pack(">I", zlib.crc32(tag + body))
+
+    return (P.PNG_SIGNATURE + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
+            + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b""))
+
+
+@pytest.mark.parametrize("kind", [0, 1, 3])
+def test_rgb_decodes_to_luma(kind):
+    rng = np.random.default_rng(11)
+    rgb = rng.integers(0, 256, size=(9, 13, 3))
+    expected = rgb.astype(float) @ np.array(P.LUMA)
+    assert np.allclose(P.decode_grey(encode_rgb(rgb, kind)), expected)

@@ -52,9 +52,10 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
         elif kind == 2:
             cur = (line + prev) & 0xFF
         elif kind == 1:
-            cur = line.copy()
-            for x in range(bpp, stride):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
+            # Sub: a running sum along each byte lane, modulo 256
+            pad = (-stride) % bpp
+            lanes = np.concatenate([line, np.zeros(pad, dtype=np.int32)]).reshape(-1, bpp)
+            cur = (np.cumsum(lanes, axis=0) & 0xFF).ravel()[:stride]
         elif kind == 3:
             cur = line.copy()
             for x in range(stride):
