@@ -45,7 +45,7 @@ def read_intake_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
 
 
 def scan_summary(patients: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Rows and null ids per entity and source file of the contract scan."""
+    """Rows and null ids per entity and source file, as scanned by required column names."""
     def per_file(df, entity):
         scanned = require_columns(df, entity, ("source_file",))
         return scanned.groupBy(F.lit(entity).alias("entity"), "source_file").agg(
