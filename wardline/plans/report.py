@@ -79,6 +79,7 @@ def render(report: DataFrame, alerts: DataFrame) -> DataFrame:
     ascending, then source id.
     """
     c = F.col
+    session_zone = report.sparkSession.conf.get("spark.sql.session.timeZone")
     rank = A.severity_rank(c("severity"))
     lines = alerts.groupBy("day").agg(F.array_sort(F.collect_list(F.struct(
         rank.alias("rank"), c("created_at"), c("source_id"), c("severity"), c("alert_type")))).alias("_a"))
@@ -91,8 +92,9 @@ def render(report: DataFrame, alerts: DataFrame) -> DataFrame:
     alert_lines = F.array_join(F.transform(
         F.coalesce(c("_a"), F.array()),
         lambda a: F.format_string("- [%s] %s %s at %s", a["severity"], a["alert_type"],
-                                  a["source_id"], F.date_format(a["created_at"],
-                                                                "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))),
+                                  a["source_id"],
+                                  F.date_format(F.to_utc_timestamp(a["created_at"], session_zone),
+                                                "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))),
         "\n")
     text = F.concat_ws(
         "\n",
