@@ -31,8 +31,9 @@ def number_within(df: DataFrame, groups: list[str], order: list[Column | str],
         Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *groups,
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    local = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *groups).orderBy(*order_cols)))
-    return (local.join(offsets, ["_slice", *groups])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_offset", "_local"))
+    local = keyed.select(
+        "*", F.row_number().over(Window.partitionBy("_slice", *groups).orderBy(*order_cols))
+        .alias("_local"))
+    joined = local.join(offsets, ["_slice", *groups])
+    kept = [c for c in joined.columns if c not in ("_slice", "_offset", "_local")]
+    return joined.select(*kept, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))

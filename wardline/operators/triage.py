@@ -27,8 +27,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def validate_intake(requests: DataFrame, as_of: dt.date) -> DataFrame:
     """Add rejection_reason (first failed rule) and valid."""
     reason = T.first_failed(T.intake_rules(F.lit(as_of)))
-    return (requests.withColumn("rejection_reason", reason)
-            .withColumn("valid", F.col("rejection_reason").isNull()))
+    return requests.select("*", reason.alias("rejection_reason"), reason.isNull().alias("valid"))
 
 
 def with_age(valid: DataFrame) -> DataFrame:
@@ -38,18 +37,17 @@ def with_age(valid: DataFrame) -> DataFrame:
 def score(valid: DataFrame) -> DataFrame:
     """Add level, score, reasons and rules_version; needs eff_age."""
     c = F.col
-    grave = T.hits(T.grave_rules())
-    medio = T.hits(T.medio_rules(c("eff_age")))
-    scored = valid.withColumn("_grave", grave).withColumn("_medio", medio)
+    scored = valid.select("*", T.hits(T.grave_rules()).alias("_grave"),
+                          T.hits(T.medio_rules(c("eff_age"))).alias("_medio"))
     level = (F.when(F.size("_grave") > 0, F.lit("grave"))
              .when(F.size("_medio") > 0, F.lit("medio")).otherwise(F.lit("leve")))
     reasons = (F.when(F.size("_grave") > 0, c("_grave"))
                .when(F.size("_medio") > 0, c("_medio"))
                .otherwise(F.array().cast("array<string>")))
-    return (scored.withColumn("level", level).withColumn("reasons", reasons)
-            .withColumn("score", F.size("reasons").cast("int"))
-            .withColumn("rules_version", F.lit(T.RULES_VERSION))
-            .drop("_grave", "_medio"))
+    kept = [x for x in scored.columns if x not in ("_grave", "_medio")]
+    return scored.select(*kept, level.alias("level"), reasons.alias("reasons"),
+                         F.size(reasons).cast("int").alias("score"),
+                         F.lit(T.RULES_VERSION).alias("rules_version"))
 
 
 def rule_hits(scored: DataFrame) -> DataFrame:
@@ -82,8 +80,8 @@ def assign_ids(valid: DataFrame, existing_max: DataFrame | None = None) -> DataF
     refused = counter > F.lit(MAX_DAILY_COUNTER)
     triage_id = F.when(~refused, F.format_string(
         "TRIAGE-%s-%04d", F.date_format(c("_day"), "yyyyMMdd"), counter))
-    return (numbered.withColumn("triage_id", triage_id).withColumn("refused", refused)
-            .drop("_day", "_n", "_base"))
+    kept = [x for x in numbered.columns if x not in ("_day", "_n", "_base")]
+    return numbered.select(*kept, triage_id.alias("triage_id"), refused.alias("refused"))
 
 
 def register(requests: DataFrame, as_of: dt.date, existing_max: DataFrame | None = None,

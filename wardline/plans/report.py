@@ -1,8 +1,9 @@
 """Daily operations report: one row per UTC day, and its byte-stable text export.
 
-Days come from a date spine built from the range parameters; every daily
-aggregate is left-joined onto it, so a day without activity reports zeros.
-Current store totals are scalar subqueries, the same on every row.
+Days come from a date spine built from the range parameters, exploded from
+the one-row aggregate of current store totals (so every day carries the same
+totals without a join); every daily aggregate is left-joined onto the spine,
+so a day without activity reports zeros.
 """
 
 from __future__ import annotations
@@ -26,24 +27,22 @@ DEFAULT_LAST = dt.date(2025, 12, 31)
 SEVERITY_ORDER = {name: i for i, name in enumerate(A.SEVERITIES)}
 
 
-def day_spine(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last),
-                                                      F.expr("INTERVAL 1 DAY"))).alias("day"))
-
-
 def _report_parts(spark, root, first, last, threshold):
     c = F.col
     in_range = (c("day") >= F.lit(first)) & (c("day") <= F.lit(last))
-    runs = R.daily_run_summary(ledger(spark, root)).filter(in_range)
-    quality = (Q.latest_per_day_and_dimension(snapshots(spark, root)).filter(in_range)
+    runs_ledger = ledger(spark, root)
+    quality_rows = snapshots(spark, root)
+    register = register_rows(spark, root)
+    runs = R.daily_run_summary(runs_ledger).filter(in_range)
+    quality = (Q.latest_per_day_and_dimension(quality_rows).filter(in_range)
                .groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct(
                    "dimension", F.struct("total", "valid", "rejected", "rejection_rate")))).alias("quality")))
-    registered = register_rows(spark, root).filter(c("status") == "registered")
+    registered = register.filter(c("status") == "registered")
     triage = (registered.withColumn("day", utc_day(c("triaged_at"))).filter(in_range)
               .groupBy("day").agg(*[F.count_if(c("level") == lvl).alias(lvl)
                                     for lvl in ("grave", "medio", "leve")]))
-    alerts = (A.union_alerts(ledger(spark, root), snapshots(spark, root), register_rows(spark, root),
-                             threshold).withColumn("day", utc_day(c("created_at"))).filter(in_range))
+    alerts = (A.union_alerts(runs_ledger, quality_rows, register, threshold)
+              .withColumn("day", utc_day(c("created_at"))).filter(in_range))
     return runs, quality, triage, alerts
 
 
@@ -56,7 +55,11 @@ def daily_report(spark: SparkSession, root: str, first: dt.date = DEFAULT_FIRST,
     zero = F.lit(0).cast("bigint")
     empty_quality = F.create_map().cast(
         "map<string,struct<total:int,valid:int,rejected:int,rejection_rate:double>>")
-    report = (day_spine(spark, first, last)
+    # The store totals are one global aggregate row; exploding the day range
+    # from it gives every day the same totals without a join.
+    spine = totals.select("*", F.explode(F.sequence(F.lit(first), F.lit(last),
+                                                    F.expr("INTERVAL 1 DAY"))).alias("day"))
+    report = (spine
               .join(runs, "day", "left").join(quality, "day", "left")
               .join(triage, "day", "left").join(per_day_alerts, "day", "left"))
     return report.select(
@@ -67,8 +70,7 @@ def daily_report(spark: SparkSession, root: str, first: dt.date = DEFAULT_FIRST,
         (F.coalesce(c("grave"), zero) + F.coalesce(c("medio"), zero) + F.coalesce(c("leve"), zero))
         .alias("triage_total"),
         F.coalesce(c("alerts"), zero).alias("alerts"),
-        *[totals.select(name).scalar().alias(name)
-          for name in ("patients", "admissions", "radiographs")],
+        *[c(name).cast("bigint").alias(name) for name in ("patients", "admissions", "radiographs")],
         F.lit(float(threshold)).alias("threshold")).orderBy("day")
 
 
