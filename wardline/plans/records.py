@@ -40,6 +40,18 @@ def csv_contract_scan(spark: SparkSession, root: str) -> DataFrame:
                         read_table(spark, root, "raw_admissions"))
 
 
+def first_failure_split(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per entity, split (valid or rejected) and first failed rule, both tables at once."""
+    def split(tagged, entity):
+        return tagged.groupBy(
+            F.lit(entity).alias("entity"),
+            F.when(F.col(ops.REASON).isNull(), "valid").otherwise("rejected").alias("split"),
+            ops.REASON).agg(F.count(F.lit(1)).alias("rows"))
+
+    return (split(ops.validate_patients(raw_patients(spark, root)), "patients")
+            .unionByName(split(ops.validate_admissions(raw_admissions(spark, root)), "admissions")))
+
+
 def validate_patients(spark: SparkSession, root: str) -> DataFrame:
     tagged = ops.validate_patients(raw_patients(spark, root))
     return tagged.select(*R.PATIENT_FIELDS, "source_file", ops.REASON)
@@ -159,6 +171,14 @@ SELECT external_id, name, birth_date, gender, blood_type, source_file,
        {PATIENT_REASON_SQL} AS rejection_reason
 FROM raw_patients"""
 
+FIRST_FAILURE_SPLIT_SQL = f"""
+SELECT 'patients' AS entity, CASE WHEN r IS NULL THEN 'valid' ELSE 'rejected' END AS split,
+       r AS rejection_reason, count(*) AS rows
+FROM (SELECT {PATIENT_REASON_SQL} AS r FROM raw_patients) GROUP BY ALL
+UNION ALL
+SELECT 'admissions', CASE WHEN r IS NULL THEN 'valid' ELSE 'rejected' END, r, count(*)
+FROM (SELECT {ADMISSION_REASON_SQL} AS r FROM raw_admissions) GROUP BY ALL"""
+
 VALIDATE_ADMISSIONS_SQL = f"""
 SELECT patient_external_id, admission_date, discharge_date, department, diagnosis_code,
        diagnosis_description, status, source_file, {ADMISSION_REASON_SQL} AS rejection_reason
