@@ -21,13 +21,21 @@ from wardline.operators import triage as T
 from wardline.operators.runs import fold_run_events
 
 ALERT_KEY = ("alert_type", "source_id", "created_at")
+RUN_BUCKETS = 64
+PART = "_part"
 
 
 class AlertSink:
-    """The foreachBatch body for one source kind."""
+    """The foreachBatch body for one source kind.
 
-    def __init__(self, root: str, kind: str, compute, as_of=None):
-        self.root, self.kind, self.compute, self.as_of = root.rstrip("/"), kind, compute, as_of
+    ``part`` maps a source row to the staging partition that holds all rows
+    its alerts depend on (a run-id bucket, a UTC day). A micro-batch then
+    reads back only the partitions it touched, so its cost follows the
+    batch, not the history.
+    """
+
+    def __init__(self, root: str, kind: str, compute, part=None):
+        self.root, self.kind, self.compute, self.part = root.rstrip("/"), kind, compute, part
 
     def _read(self, spark, name):
         path = f"{self.root}/{name}/kind={self.kind}"
@@ -39,11 +47,14 @@ class AlertSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         epoch = int(epoch_id)
-        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-         .parquet(f"{self.root}/staged/kind={self.kind}"))
-        history = self._read(spark, "staged")
-        fresh = self.compute(batch, history.drop("epoch"))
+        part = self.part(batch) if self.part is not None else F.lit("all")
+        staged = batch.withColumn(PART, part.cast("string")).withColumn("epoch", F.lit(epoch))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART, "epoch").parquet(f"{self.root}/staged/kind={self.kind}"))
+        # The touched partition values: at most the run buckets or the days in the batch.
+        touched = [r[0] for r in staged.select(PART).distinct().collect()]
+        history = self._read(spark, "staged").filter(F.col(PART).cast("string").isin(touched))
+        fresh = self.compute(batch, history.drop("epoch", PART))
         emitted = self._read(spark, "emitted")
         if emitted is not None:
             fresh = fresh.join(emitted.filter(F.col("epoch") < epoch).select(*ALERT_KEY),
@@ -80,10 +91,16 @@ def start(runs: DataFrame, snapshots: DataFrame, requests: DataFrame, root: str,
           available_now: bool = True) -> list[StreamingQuery]:
     """Start the three alert queries; their output accumulates under ``root``/emitted."""
     queries = []
-    for kind, stream, compute in (("runs", runs, run_alerts),
-                                  ("quality", snapshots, quality_alerts(threshold)),
-                                  ("triage", requests, triage_alerts(as_of))):
-        writer = (stream.writeStream.foreachBatch(AlertSink(root, kind, compute))
+    def run_bucket(df):
+        return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS))
+
+    def request_day(df):
+        return utc_day(F.col("received_at"))
+
+    for kind, stream, compute, part in (("runs", runs, run_alerts, run_bucket),
+                                        ("quality", snapshots, quality_alerts(threshold), None),
+                                        ("triage", requests, triage_alerts(as_of), request_day)):
+        writer = (stream.writeStream.foreachBatch(AlertSink(root, kind, compute, part))
                   .option("checkpointLocation", f"{checkpoint}/{kind}"))
         writer = (writer.trigger(availableNow=True) if available_now
                   else writer.trigger(processingTime="30 seconds"))
