@@ -20,7 +20,7 @@ ORPHAN_REASON = "orphan patient_external_id"
 
 def tag_first_failure(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """Add rejection_reason: the first failing rule, null when all pass."""
-    return df.withColumn(REASON, R.first_failure(rules))
+    return df.select("*", R.first_failure(rules).alias(REASON))
 
 
 def validate_patients(raw: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def validate_admissions(raw: DataFrame) -> DataFrame:
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.filter(F.col(REASON).isNull()).drop(REASON)
+    return tagged.filter(F.col(REASON).isNull()).select(
+        *[c for c in tagged.columns if c != REASON])
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
@@ -57,14 +58,17 @@ def dedup_patients(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     ``extra`` carries more columns (such as the batch) along in the key.
     """
-    trimmed = valid.withColumn("name", R.space_trim(F.col("name")))
+    trimmed = valid.select(*extra, "external_id", R.space_trim(F.col("name")).alias("name"),
+                           "birth_date", "gender", "blood_type")
     return _keep_one(trimmed, [*extra, "external_id"],
                      ["name", "birth_date", "gender", "blood_type"])
 
 
 def dedup_admissions(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One admission per patient, admission date text and trimmed department."""
-    trimmed = valid.withColumn("department", R.space_trim(F.col("department")))
+    trimmed = valid.select(*extra, "patient_external_id", "admission_date",
+                           R.space_trim(F.col("department")).alias("department"), "discharge_date",
+                           "diagnosis_code", "diagnosis_description", "status", "source_file")
     return _keep_one(trimmed, [*extra, "patient_external_id", "admission_date", "department"],
                      ["discharge_date", "diagnosis_code", "diagnosis_description", "status",
                       "source_file"])
@@ -80,7 +84,8 @@ def flag_orphans(admissions: DataFrame, patients: DataFrame,
     known = patients.select(*extra, F.col("external_id").alias("patient_external_id"),
                             F.lit(True).alias("_known"))
     joined = admissions.join(known, [*extra, "patient_external_id"], "left")
-    return joined.withColumn("is_orphan", F.col("_known").isNull()).drop("_known")
+    kept = [c for c in joined.columns if c != "_known"]
+    return joined.select(*kept, F.col("_known").isNull().alias("is_orphan"))
 
 
 def enrich_admissions(admissions: DataFrame) -> DataFrame:
