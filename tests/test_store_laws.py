@@ -71,3 +71,12 @@ def test_stored_bytes_are_the_latest_version(spark, sf001):
     joined = stored.join(synced, "object_key")
     assert joined.filter(F.col("modification_time") != F.col("stored_modification_time")).isEmpty()
     assert stored.count() == synced.count()
+
+
+def test_lookup_by_list_and_by_frame_agree(spark, sf001):
+    ids = ["HOSP-000007", "HOSP-999999", "hosp-000007", "HOSP-000007"]
+    by_list = store.patient_lookup(spark, sf001, ids)
+    frame = spark.createDataFrame([(i,) for i in ids], "external_id string")
+    by_frame = store.patient_lookup(spark, sf001, frame)
+    assert by_list.exceptAll(by_frame).isEmpty() and by_frame.exceptAll(by_list).isEmpty()
+    assert {r.external_id for r in by_list.collect()} <= {"HOSP-000007"}

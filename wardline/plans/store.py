@@ -121,15 +121,25 @@ def patient_lookup(spark: SparkSession, root: str, ids=DEFAULT_LOOKUP_IDS,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The documents of the requested ids (exact match); unknown ids give nothing.
 
-    The id filter is applied to the flat tables before anything is grouped,
-    so only the requested patients' children are read into documents.
+    ``ids`` is a list of external ids, or a DataFrame with an external_id
+    column for many ids. The ids restrict the flat tables before anything is
+    grouped (a filter for a list, a semi-join for a DataFrame), so only the
+    requested patients' children are read into documents.
     """
-    wanted = sorted(set(ids))
     patients, admissions, radiographs = store_tables(spark, root, as_of)
-    docs = S.nest_documents(
-        patients.filter(F.col("external_id").isin(*wanted)),
-        admissions.filter(F.col("patient_external_id").isin(*wanted)),
-        radiographs.filter(F.col("patient_external_id").isin(*wanted)))
+    if isinstance(ids, DataFrame):
+        wanted = ids.select("external_id").distinct()
+
+        def only(df, key):
+            return df.join(wanted.withColumnRenamed("external_id", key), key, "left_semi")
+    else:
+        values = sorted(set(ids))
+
+        def only(df, key):
+            return df.filter(F.col(key).isin(*values))
+    docs = S.nest_documents(only(patients, "external_id"),
+                            only(admissions, "patient_external_id"),
+                            only(radiographs, "patient_external_id"))
     return docs.select("external_id", "name", "age",
                        F.size("admissions").cast("int").alias("admissions_count"),
                        F.size("radiographs").cast("int").alias("radiographs_count"))
