@@ -36,8 +36,9 @@ def image_sync(spark: SparkSession, root: str) -> DataFrame:
     """Per object key: versions and the stored (latest) one; the bytes are written keyed by key."""
     ing = ingested(spark, root)
     synced = I.sync(ing)
-    _new_store(spark).commit("images", I.stored_images(uploads(spark, root), synced), "sync",
-                             key=("object_key",))
+    # Image bytes are written where the join leaves them: a second shuffle of
+    # the bytes to cluster them by key would cost more than it saves.
+    _new_store(spark).commit("images", I.stored_images(uploads(spark, root), synced), "sync")
     return synced.drop("stored_path")
 
 
@@ -75,7 +76,7 @@ def run_radiograph_intake(spark: SparkSession, uploads_df: DataFrame, patient_id
         latest = I.stored_images(uploads_df, synced)
         if stored is not None:
             latest = stored.join(latest.select("object_key"), "object_key", "left_anti").unionByName(latest)
-        store.commit("images", latest, run_id, key=("object_key",))
+        store.commit("images", latest, run_id)
         attached = I.attach(ing, patient_ids)
         known = store.current("radiographs")
         new, _ = insert_only(None if known is None else known.select(
