@@ -74,3 +74,21 @@ def test_threshold_decision_examples(spark):
                                            argmax_class(F.col("probabilities"))).collect()]
     assert got == [("COVID-19", "Normal"), ("Normal", "Normal"), ("Pneumonia", "Pneumonia"),
                    ("Normal", "Normal"), (None, None), (None, None)]
+
+
+def test_labelled_scan_keeps_images_and_fails_without_images_folder(spark):
+    from pyspark.errors import PySparkException
+
+    from wardline.sources.labelled import scan_labelled
+
+    paths = ["set/COVID/images/a.png", "set/COVID/masks/a.png", "set/Normal/images/b.png",
+             "set/Normal/images/c.PNG", "set/Viral Pneumonia/images/d.png",
+             "set/Lung_Opacity/images/e.png", "set/Normal/images/sub/f.png"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = sorted((r.path, r.label) for r in scan_labelled(df).collect())
+    assert got == [("set/COVID/images/a.png", "COVID-19"), ("set/Normal/images/b.png", "Normal"),
+                   ("set/Viral Pneumonia/images/d.png", "Pneumonia")]
+    broken = spark.createDataFrame([("set/COVID/masks/a.png",), ("set/Normal/images/b.png",)],
+                                   "path string")
+    with pytest.raises(PySparkException):
+        scan_labelled(broken).collect()
