@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # No Python call-site capture per column expression: plans build faster.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

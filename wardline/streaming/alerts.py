@@ -21,7 +21,7 @@ from wardline.operators import triage as T
 from wardline.operators.runs import fold_run_events
 
 ALERT_KEY = ("alert_type", "source_id", "created_at")
-RUN_BUCKETS = 64
+RUN_BUCKETS = 16
 PART = "_part"
 
 
@@ -29,7 +29,7 @@ class AlertSink:
     """The foreachBatch body for one source kind.
 
     ``part`` maps a source row to the staging partition that holds all rows
-    its alerts depend on (a run-id bucket, a UTC day). A micro-batch then
+    its alerts depend on (a run-id bucket, the month of a UTC day). A micro-batch then
     reads back only the partitions it touched, so its cost follows the
     batch, not the history.
     """
@@ -94,12 +94,13 @@ def start(runs: DataFrame, snapshots: DataFrame, requests: DataFrame, root: str,
     def run_bucket(df):
         return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS))
 
-    def request_day(df):
-        return utc_day(F.col("received_at"))
+    def request_month(df):
+        # A month holds whole days, so every day's numbering reads one partition.
+        return F.date_format(utc_day(F.col("received_at")), "yyyy-MM")
 
     for kind, stream, compute, part in (("runs", runs, run_alerts, run_bucket),
                                         ("quality", snapshots, quality_alerts(threshold), None),
-                                        ("triage", requests, triage_alerts(as_of), request_day)):
+                                        ("triage", requests, triage_alerts(as_of), request_month)):
         writer = (stream.writeStream.foreachBatch(AlertSink(root, kind, compute, part))
                   .option("checkpointLocation", f"{checkpoint}/{kind}"))
         writer = (writer.trigger(availableNow=True) if available_now
