@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from wardline.functions.decisions import ARGMAX_RULE, THRESHOLD_RULE, argmax_class, threshold_class
 from wardline.operators import dataset as D
 from wardline.operators import evaluation as E
-from wardline.operators import images as I
 from wardline.operators import model as M
 from wardline.operators import pixels as X
 from wardline.plans.evaluation import labelled

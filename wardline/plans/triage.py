@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.timewindow import utc_day
 from wardline.operators import triage as ops
 from wardline.sources.tables import read_table
 
