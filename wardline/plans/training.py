@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +97,17 @@ class Training:
         self.rows = _write(feats.join(members, "image_ref").join(weights, "label"),
                            f"{self.work}/features")
         train = M.as_training_rows(self.rows.filter(F.col("split") == "train"))
-        best = None
-        for reg in M.REG_PARAMS:
+
+        def candidate(reg):
             model = M.fit(train, reg)
-            f1 = self._macro_f1(model, "validation")
+            return self._macro_f1(model, "validation"), reg, model
+
+        # The candidates are independent Spark jobs; submitting them from
+        # threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=len(M.REG_PARAMS)) as pool:
+            results = list(pool.map(candidate, M.REG_PARAMS))
+        best = None
+        for f1, reg, model in results:
             if best is None or f1 > best[0]:
                 best = (f1, reg, model)
         _, self.reg_param, self.model = best
