@@ -1,4 +1,7 @@
-"""Published figures: metrics from a confusion matrix, split sizes, class weights, decisions."""
+"""Published figures: metrics from a confusion matrix, split sizes, class weights, decisions.
+
+Scores, paths and labels built here are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""The balanced numbering equals row_number, also with one group holding most rows."""
+"""The balanced numbering equals row_number, also with one group holding most rows.
+
+The rows are generated here for the tests.
+"""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F

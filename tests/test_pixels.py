@@ -1,4 +1,7 @@
-"""PNG decoding and resampling against PNGs encoded here and a brute-force resize."""
+"""PNG decoding and resampling against PNGs encoded here and a brute-force resize.
+
+The images, including the truncated and foreign bytes, are made up for the tests.
+"""
 
 import struct
 import zlib
