@@ -80,3 +80,15 @@ def test_lookup_by_list_and_by_frame_agree(spark, sf001):
     by_frame = store.patient_lookup(spark, sf001, frame)
     assert by_list.exceptAll(by_frame).isEmpty() and by_frame.exceptAll(by_list).isEmpty()
     assert {r.external_id for r in by_list.collect()} <= {"HOSP-000007"}
+
+
+def test_image_fetch_found_and_not_found(spark, sf001):
+    stored = radiographs.image_sync(spark, sf001).select("object_key", "stored_length").first()
+    keys = spark.createDataFrame([(stored.object_key,), (stored.object_key,), ("HOSP-999999/none.png",)],
+                                 "object_key string")
+    got = {r.object_key: r for r in radiographs.image_fetch(spark, sf001, keys).collect()}
+    assert len(got) == 2
+    hit = got[stored.object_key]
+    assert hit.found and hit.length == stored.stored_length == len(hit.content)
+    miss = got["HOSP-999999/none.png"]
+    assert not miss.found and miss.length is None and miss.content is None
