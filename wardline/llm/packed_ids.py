@@ -29,6 +29,9 @@ from wardline.sources.tables import read_table
 STEP = 256
 BLOCK_IDS = 1 << 18
 ID = np.dtype("<u2")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Words end at white space, and letters also before a sign that the vocabulary never joins to them.
+_WORDS = re.compile(f"[{_LETTERS}]++(?![^ \n!-&(-,.:;?|])|[^ \n]+")
 BLOCKS = ("file int, start long, doc_ids array<long>, sizes array<long>, bits binary, "
           "offsets binary")
 
@@ -38,8 +41,17 @@ def _word_ids(tokenizer: str) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(tokenizer).encode
-    return WordCache(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    whole = Tokenizer.from_str(tokenizer)
+    model, letters = whole.model, re.compile(f"[{_LETTERS}]+").fullmatch
+    # The model sees bytes as letters; plain letters need no other preparation.
+    spelt = {ord(c): whole.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
+
+    def ids(word: str) -> bytes:
+        found = ([t.id for t in model.tokenize(word.lower().translate(spelt))] if letters(word)
+                 else whole.encode(word, add_special_tokens=False).ids)
+        return np.array(found, "<u4").tobytes()
+
+    return WordCache(ids)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -50,8 +62,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def token_ids(texts: list[str | None], tokenizer: str, end_id: int) -> list[np.ndarray]:
     """Ids of each text with the end id; the vocabulary drops white space, so words encode alone."""
-    cache, end = _word_ids(tokenizer), np.uint32(end_id).tobytes()
-    words = re.compile("[^ \n]+").findall
+    cache, end, words = _word_ids(tokenizer), np.uint32(end_id).tobytes(), _WORDS.findall
     return [np.frombuffer(b"".join(map(cache.__getitem__, words(t or ""))) + end, "<u4") for t in texts]
 
 
@@ -197,10 +208,10 @@ def read_ids(spark: SparkSession, folder: str, code: Code) -> DataFrame:
     blocks = spark.read.parquet(folder)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     total = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
-    # One row per file: the ids in all files before it.
+    # The ids in all files before each. One row per file, whose number the session sets, so it can go to every task.
     files = (blocks.groupBy("file").agg(F.sum(total).alias("n"))
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    return (blocks.mapInArrow(unpack, "file int, doc_id long, start long, ids binary").join(files, "file")
+    return (blocks.mapInArrow(unpack, "file int, doc_id long, start long, ids binary").join(F.broadcast(files), "file")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids"))
 
 

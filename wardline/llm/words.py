@@ -26,7 +26,7 @@ _FOLDED_VALUES = _BYTE_VALUES[_LOWER]
 class WordCache(dict):
     """What ``make`` gives for words seen lately; emptied when full, so memory stays bounded."""
 
-    def __init__(self, make: Callable[[str], bytes], limit: int = 800_000):
+    def __init__(self, make: Callable[[str], bytes], limit: int = 600_000):
         super().__init__()
         self.make, self.limit = make, limit
 
