@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardline.llm.components import components
 from wardline.llm.regions import candidate_groups, near_links
 from wardline.llm.words import mix, shingle_sets, text_slices
+from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
 
 GROWTH = 1.3
@@ -81,7 +82,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Documents are near when their sets of ``words``-word shingles share ``percent`` of their union.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    keys = shingle_keys(docs, words)
+    folder = f"{fresh_dir(docs.sparkSession, 'sets')}/keys"
+    shingle_keys(docs, words).write.parquet(folder)
+    keys = docs.sparkSession.read.parquet(folder)
     groups = candidate_groups(document_marks(docs, words, percent))
     one_each = keys.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     chosen = groups.join(one_each, F.col("node") == F.col("key")).select("doc_id", "key", F.col("component").alias("region"))

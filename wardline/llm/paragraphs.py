@@ -23,6 +23,7 @@ from wardline.llm.components import components
 from wardline.llm.jaccard_join import set_key
 from wardline.llm.regions import candidate_groups, near_links
 from wardline.llm.words import mix, run_hashes, text_slices, word_spans
+from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
 
 WORDS = 5
@@ -118,7 +119,9 @@ def chosen_paragraphs(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id and line of each paragraph to remove, with the doc_id and line of the one that stays."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    keys = paragraph_keys(docs, least_words)
+    folder = f"{fresh_dir(docs.sparkSession, 'paragraphs')}/keys"
+    paragraph_keys(docs, least_words).write.parquet(folder)
+    keys = docs.sparkSession.read.parquet(folder)
     first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"),
                                     F.max(F.struct("doc_id", "line")).alias("last"))
     groups = candidate_groups(paragraph_marks(docs, least_words, bands_for(percent)))

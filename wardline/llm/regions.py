@@ -112,6 +112,9 @@ def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 
 def candidate_groups(marks: DataFrame) -> DataFrame:
     """node and component of all keys that share a mark, directly or by a chain; rows are (mark, key)."""
+    folder = f"{fresh_dir(marks.sparkSession, 'marks')}/marks"
+    marks.write.parquet(folder)
+    marks = marks.sparkSession.read.parquet(folder)
     first = marks.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last")
     edges = marks.join(first, "mark").where("key != a").select("a", F.col("key").alias("b"))
     return components(edges)
