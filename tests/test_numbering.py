@@ -24,3 +24,13 @@ def test_global_numbering_without_groups(spark):
     rows = spark.range(500).select((F.col("id") * 7 % 500).alias("k"))
     got = sorted((r.k, r.n) for r in number_within(rows, [], ["k"], slices=4).collect())
     assert got == [(k, k + 1) for k in range(500)]
+
+
+def test_large_input_keeps_every_row_and_number(spark):
+    rows = spark.range(0, 300_000, 1, 16).select(
+        F.when(F.col("id") % 1000 == 0, F.lit(None)).otherwise(F.date_add(F.lit("2025-01-01"), (F.col("id") % 7).cast("int"))).alias("day"),
+        F.xxhash64("id").alias("at"), "id", F.repeat(F.lit("x"), 40).alias("note"))
+    got = number_within(rows, ["day"], ["at", "id"], slices=13)
+    groups = got.groupBy("day").agg(F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"), F.max("n").alias("last"))
+    assert got.select("id").distinct().count() == 300_000
+    assert groups.where("rows != numbers OR rows != last").isEmpty()

@@ -21,9 +21,8 @@ MIN_CLASSIFIABLE_BYTES = 1024
 def ingest(uploads: DataFrame, landing: str = LANDING) -> DataFrame:
     """One row per file version directly in the landing folder, admitted or skipped."""
     c = F.col
-    direct = uploads.filter(c("path").startswith(landing)
-                            & ~F.substring(c("path"), len(landing) + 1, 1 << 20).contains("/"))
     filename = F.substring_index(c("path"), "/", -1)
+    direct = uploads.filter(c("path") == F.concat(F.lit(landing), filename))
     signed = F.substring(c("content"), 1, len(PNG_SIGNATURE)) == F.lit(PNG_SIGNATURE)
     reason = (F.when(~F.lower(filename).endswith(".png"), F.lit("not png"))
               .when(~filename.rlike(PATIENT_PREFIX), F.lit("no patient prefix"))

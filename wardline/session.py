@@ -7,8 +7,6 @@ stores, quarantine and audit tables are written.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume: UTC clock, adaptive execution with skew handling
@@ -31,24 +29,17 @@ RECOMMENDED_CONF = {
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-MAX_SHUFFLE_PARTITIONS = 65536
-
-
 def cluster_conf(input_bytes: int, executor_cores_total: int,
-                 target_partition_bytes: int = TARGET_PARTITION_BYTES,
-                 max_partitions: int = MAX_SHUFFLE_PARTITIONS) -> dict:
+                 target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
     """Settings for a cluster run over ``input_bytes`` of input.
 
     The initial shuffle width gives each post-shuffle task about one target
-    partition of the input, at least two waves of the cluster's cores and
-    at most ``max_partitions`` (map-output bookkeeping grows with map tasks
-    times reduce tasks, and the jobs shuffle projected, partially
-    aggregated rows, far fewer bytes than they scan). Adaptive execution
+    partition of the input, and at least two waves of the cluster's cores. Adaptive execution
     then coalesces small partitions and splits skewed ones at the target
     size, so tasks fit executor memory and spill rarely.
     """
     wanted = -(-int(input_bytes) // target_partition_bytes)
-    width = min(max_partitions, max(2 * executor_cores_total, wanted))
+    width = max(2 * executor_cores_total, wanted)
     conf = dict(RECOMMENDED_CONF)
     conf.update({
         "spark.sql.shuffle.partitions": str(width),
@@ -76,20 +67,14 @@ def build_session(master: str = "local[*]", app_name: str = "wardline",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
-    On a cluster this must be set (spark.checkpoint.dir) to a folder every
-    executor can reach. Only a local-mode session without one gets a fresh
-    temporary folder, which is then registered as its checkpoint folder.
+    Set spark.checkpoint.dir to a folder every executor can reach. A session
+    without one uses a folder in its warehouse, which executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    root = tempfile.mkdtemp(prefix="wardline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/wardline-work"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -16,8 +16,7 @@ def scan_labelled(files: DataFrame) -> DataFrame:
 
     Files are ROOT/CLASS/SUB/FILE; kept when SUB is ``images`` and FILE ends
     in ``.png``. The job fails when a kept class folder has no images
-    folder: the check is a scalar subquery raising at run time, so it costs
-    one aggregate and no collect.
+    folder: the check is one aggregate that raises at run time, without a collect.
     """
     c = F.col
     parts = files.select(
@@ -34,7 +33,9 @@ def scan_labelled(files: DataFrame) -> DataFrame:
                .agg(F.count_if(~c("_has")).alias("_n"),
                     F.concat_ws(", ", F.array_sort(F.collect_set(
                         F.when(~c("_has"), c("_class"))))).alias("_names")))
-    guard = F.when(missing.select("_n").scalar() > 0, F.raise_error(F.concat(
-        F.lit("class folders without an images folder: "), missing.select("_names").scalar())))
+    # One row that is always computed, and raises or vanishes: the check holds even if no image is kept.
+    alarm = missing.select(F.when(c("_n") > 0, F.raise_error(F.concat(
+        F.lit("class folders without an images folder: "), c("_names"))).cast("string")).alias("path"),
+        F.lit(None).cast("string").alias("label")).filter(c("path").isNotNull())
     kept = known.filter((c("_sub") == IMAGES_FOLDER) & c("_file").endswith(".png"))
-    return kept.filter(F.coalesce(guard.cast("boolean"), F.lit(True))).select("path", "label")
+    return kept.select("path", "label").unionByName(alarm)
