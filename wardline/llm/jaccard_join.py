@@ -1,8 +1,8 @@
 """Link documents whose word shingles are nearly the same, exactly and at any group size.
 
 Documents with equal shingle sets count as one set from the start. Marks then bring together all
-sets that can be near at all: sets of similar size are cut into hashed parts, one more than they may differ
-in and one to spare, so two near sets agree in at least one part. Groups of sets that share marks are
+sets that can be near at all: two near sets always share one of their rarest shingles, if both rank shingles
+alike and take as many as the similarity lets them miss, and one more. Groups of sets that share marks are
 joined exactly by pivots, Voronoi regions and the triangle inequality (see ``regions``).
 
 A document without words, or with a null text, has no shingles and is linked with nothing. Fewer
@@ -12,8 +12,6 @@ rows are equal sets and keep one result row each. Other columns are ignored.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +19,11 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import components
 from wardline.llm.regions import candidate_groups, near_links
-from wardline.llm.words import mix, shingle_sets, text_slices
+from wardline.llm.words import mix, run_hashes, shingle_sets, text_slices, word_spans
 from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
 
-GROWTH = 1.3
+BITS = 22
 
 
 def set_key(own: np.ndarray) -> np.int64:
@@ -33,22 +31,39 @@ def set_key(own: np.ndarray) -> np.int64:
     return mix(np.array([mix(own).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0]
 
 
-def set_marks(own: np.ndarray, percent: int) -> np.ndarray:
-    """Marks of which two sets share one at least if they are near and not equal."""
-    size, found = len(own), []
-    for step in range(int(math.log(max(1, size * percent / 100), GROWTH) + 1e-9), int(math.log(size, GROWTH) + 1e-9) + 1):
-        # The smaller of two near sets has this many shingles at most, and they differ in so many.
-        differ = int(GROWTH ** (step + 1)) * (100 - percent) // percent
-        if differ:
-            parts = differ + 2
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, (own % np.uint64(parts)).astype(np.int64), mix(own))
-            full = sums != 0
-            if parts - full.sum() >= 2:  # the parts that agree may both be empty ones
-                full[np.argmin(full)] = True
-            place = np.flatnonzero(full).astype(np.uint64)
-            found.append(mix(sums[full] + place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(step << 40)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+def shingle_totals(docs: DataFrame, words: int) -> np.ndarray:
+    """How often shingles occur in all texts, by the leading bits of their hash: a table of fixed size."""
+    chunk = 1 << 12
+
+    def count(batches):
+        totals = np.zeros(1 << BITS, np.int64)
+        for part in text_slices(batches):
+            grams, _ = run_hashes(*word_spans(part.column("text")), words)
+            totals += np.bincount((grams >> np.uint64(64 - BITS)).astype(np.int64), minlength=len(totals))
+        yield from rows({i: totals[i * chunk : (i + 1) * chunk] for i in range(len(totals) // chunk)})
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for place, totals in zip(batch.column("place").to_pylist(), batch.column("totals").to_pylist()):
+                sums[place] = sums.get(place, 0) + np.frombuffer(totals, np.int64)
+        yield from rows(sums)
+
+    def rows(parts):
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([t.tobytes() for t in parts.values()], pa.binary())],
+                                             ["place", "totals"])
+
+    kind = "place int, totals binary"
+    found = docs.select("text").mapInArrow(count, kind).repartition("place").mapInArrow(add, kind).toArrow().to_pylist()
+    totals = b"".join(row["totals"] for row in sorted(found, key=lambda row: row["place"]))
+    return np.minimum(np.frombuffer(totals, np.int64), 2**32 - 1).astype(np.uint32) if found else np.zeros(1 << BITS, np.uint32)
+
+
+def set_marks(own: np.ndarray, percent: int, totals: np.ndarray) -> np.ndarray:
+    """The set's rarest shingles: as many as a near set may lack, and one more."""
+    order = np.lexsort((own, totals[(own >> np.uint64(64 - BITS)).astype(np.int64)]))
+    return own[order[: len(own) + 1 + (-percent * len(own) // 100)]]
 
 
 def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
@@ -65,10 +80,12 @@ def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
 
 def document_marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """mark and key of each set; copies met in one task are written once."""
+    totals = shingle_totals(docs, words)
+
     def run(batches):
         for part in text_slices(batches):
             sets = {set_key(s): s for s in shingle_sets(part.column("text"), words) if len(s)}
-            marks = [set_marks(s, percent) for s in sets.values()]
+            marks = [set_marks(s, percent, totals) for s in sets.values()]
             keys = np.repeat(np.array(list(sets), np.int64), [len(m) for m in marks])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*marks, np.zeros(0, np.uint64)]).view(np.int64)), pa.array(keys)], ["mark", "key"])
