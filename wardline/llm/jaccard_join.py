@@ -39,7 +39,7 @@ def shingle_totals(docs: DataFrame, words: int) -> np.ndarray:
         totals = np.zeros(1 << BITS, np.int64)
         for part in text_slices(batches):
             grams, _ = run_hashes(*word_spans(part.column("text")), words)
-            totals += np.bincount((grams >> np.uint64(64 - BITS)).astype(np.int64), minlength=len(totals))
+            np.add.at(totals, (grams >> np.uint64(64 - BITS)).astype(np.int64), 1)
         yield from rows({i: totals[i * chunk : (i + 1) * chunk] for i in range(len(totals) // chunk)})
 
     def add(batches):

@@ -173,7 +173,7 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids and text: the decoded ids."""
     def run(batches):
         codec = _codec(model)
-        for part in text_slices(batches, "ids", 8 << 20):
+        for part in text_slices(batches, "ids", 2 << 20):
             texts = [codec.decode(i or b"") for i in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
