@@ -33,26 +33,26 @@ def set_key(own: np.ndarray) -> np.int64:
 
 def shingle_totals(docs: DataFrame, words: int) -> np.ndarray:
     """How often shingles occur in all texts, by the leading bits of their hash: a table of fixed size."""
-    chunk = 1 << 12
+    chunk = 1 << 16
 
     def count(batches):
-        totals = np.zeros(1 << BITS, np.int64)
+        totals = np.zeros(1 << BITS, np.int32)
         for part in text_slices(batches):
             grams, _ = run_hashes(*word_spans(part.column("text")), words)
             np.add.at(totals, (grams >> np.uint64(64 - BITS)).astype(np.int64), 1)
-        yield from rows({i: totals[i * chunk : (i + 1) * chunk] for i in range(len(totals) // chunk)})
+        for place in range(len(totals) // chunk):
+            yield row(place, totals[place * chunk : (place + 1) * chunk])
 
     def add(batches):
         sums = {}
         for batch in batches:
-            for place, totals in zip(batch.column("place").to_pylist(), batch.column("totals").to_pylist()):
-                sums[place] = sums.get(place, 0) + np.frombuffer(totals, np.int64)
-        yield from rows(sums)
-
-    def rows(parts):
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([t.tobytes() for t in parts.values()], pa.binary())],
-                                             ["place", "totals"])
+            for place, totals in zip(batch.column("place").to_pylist(), batch.column("totals")):
+                sums[place] = sums.get(place, np.int64(0)) + np.frombuffer(totals.as_buffer(), np.int32)
+        for place, totals in sums.items():
+            yield row(place, totals)
+
+    def row(place, totals):
+        return pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([totals.tobytes()], pa.binary())], ["place", "totals"])
 
     kind = "place int, totals binary"
     found = docs.select("text").mapInArrow(count, kind).repartition("place").mapInArrow(add, kind).toArrow().to_pylist()

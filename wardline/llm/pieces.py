@@ -27,11 +27,12 @@ from wardline.llm.words import WordCache, text_slices
 from wardline.sources.tables import read_table
 
 MARK = "▁"
-KEPT_JOINTS = 200_000
+KEPT_JOINTS = 100_000
+KEPT_WORDS = 200_000
 
 
-class PieceCodec:
-    """Encoder and decoder for one SentencePiece model of merge type."""
+class PieceEncoder:
+    """Encoder for one SentencePiece model of merge type."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -46,8 +47,6 @@ class PieceCodec:
         plain = {p: i for i, p in enumerate(pieces) if not special[i] and not library.is_byte(i)}
         if len(of_byte) != 256 or any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in plain):
             raise ValueError("the model needs byte pieces, and space marks only at the start of a piece")
-        self.surface = [b"" if special[i] else bytes([int(p[3:5], 16)]) if library.is_byte(i)
-                        else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
         self.ids = plain
         self.byte_ids = [of_byte[b] for b in range(256)]
         # Runs of marks merge last and from the left, so the longest run comes first.
@@ -69,7 +68,7 @@ class PieceCodec:
                     break
         self.automaton.make_automaton()
         self.joint = lru_cache(KEPT_JOINTS)(self.fits)
-        self.words = WordCache(self.word_ids)
+        self.words = WordCache(self.word_ids, KEPT_WORDS)
         # Signs that stand behind a letter or digit in no piece: words end before them.
         behind = {b for p in plain for a, b in zip(p, p[1:]) if a.isalnum()}
         signs = re.escape("".join(x for x in string.punctuation if x not in behind)) or "\n"
@@ -139,6 +138,17 @@ class PieceCodec:
         body = b"".join(map(self.words.__getitem__, self.cut(marked)))
         return np.uint32(self.begin).tobytes() + body + np.uint32(self.end).tobytes()
 
+
+class PieceDecoder:
+    """Decoder for one SentencePiece model."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.surface = [b"" if library.is_control(i) or library.is_unknown(i) else bytes([int(p[3:5], 16)]) if library.is_byte(i)
+                        else p.replace(MARK, " ").encode() for i, p in enumerate(library.id_to_piece(list(range(library.get_piece_size()))))]
+
     def decode(self, ids: bytes) -> str:
         """The text of ids; begin, end and the mark before the first word leave no trace."""
         text = b"".join(map(self.surface.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -146,8 +156,13 @@ class PieceCodec:
 
 
 @lru_cache(1)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+def _encoder(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
+
+
+@lru_cache(1)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -159,9 +174,9 @@ def read_model(path: str | None = None) -> bytes:
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id and ids: the encoded text as little-endian 32-bit integers."""
     def run(batches):
-        codec = _codec(model)
+        encoder = _encoder(model)
         for part in text_slices(batches):
-            ids = [codec.encode(t) for t in part.column("text").to_pylist()]
+            ids = [encoder.encode(t) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
                                              ["doc_id", "ids"])
 
@@ -172,9 +187,9 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids and text: the decoded ids."""
     def run(batches):
-        codec = _codec(model)
+        decoder = _decoder(model)
         for part in text_slices(batches, "ids", 2 << 20):
-            texts = [codec.decode(i or b"") for i in part.column("ids").to_pylist()]
+            texts = [decoder.decode(i or b"") for i in part.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 

@@ -8,11 +8,13 @@ so every task on every machine gives the same value for the same word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 _RANDOM = np.random.Generator(np.random.PCG64(20250101))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -77,22 +79,33 @@ def word_spans(texts: pa.Array, spaces: np.ndarray = SPACES) -> tuple[np.ndarray
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
+    # Cut at spaces, so that the work arrays of one piece at a time are held.
+    gaps = np.flatnonzero(spaces[data])
+    cuts = np.unique(gaps[np.searchsorted(gaps, np.arange(PIECE_BYTES, gaps[-1] + 1, PIECE_BYTES))]) if len(gaps) else gaps
+    hashes, firsts = [], []
+    for start, stop in pairwise([0, *cuts.tolist(), len(data)]):
+        edges = offsets[slice(*np.searchsorted(offsets, [start, stop]))] - start
+        found, first = _piece_words(data[start:stop], edges, spaces)
+        hashes.append(found)
+        firsts.append(first + start)
+    bounds = np.searchsorted(np.concatenate(firsts), offsets)
+    return np.concatenate(hashes), bounds[:-1], bounds[1:]
+
+
+def _piece_words(data: np.ndarray, edges: np.ndarray, spaces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of each word; words also begin at the edges, where a new text does."""
     inside = ~spaces[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
     starts[edges] = inside[edges]
     kept = np.flatnonzero(inside)
     first = np.flatnonzero(starts[kept])
     if not len(first):
-        none = np.zeros(len(texts), np.int64)
-        return np.zeros(0, np.uint64), none, none
+        return np.zeros(0, np.uint64), first
     sizes = np.diff(np.append(first, len(kept)))
     place = np.arange(len(kept)) - np.repeat(first, sizes)
     powers = np.cumprod(np.full(int(sizes.max()), _BASE, np.uint64))
-    hashes = mix(np.add.reduceat(_FOLDED_VALUES[data[kept]] * powers[place], first))
-    bounds = np.searchsorted(kept[first], offsets)
-    return hashes, bounds[:-1], bounds[1:]
+    return mix(np.add.reduceat(_FOLDED_VALUES[data[kept]] * powers[place], first)), kept[first]
 
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
