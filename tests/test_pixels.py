@@ -139,3 +139,15 @@ def test_rgb_decodes_to_luma(kind):
     rgb = rng.integers(0, 256, size=(9, 13, 3))
     expected = rgb.astype(float) @ np.array(P.LUMA)
     assert np.allclose(P.decode_grey(encode_rgb(rgb, kind)), expected)
+
+
+def test_interlaced_images_decode():
+    order = np.array([[1, 6, 4, 6, 2, 6, 4, 6], [7] * 8, [5, 6] * 4, [7] * 8,
+                      [3, 6, 4, 6, 3, 6, 4, 6], [7] * 8, [5, 6] * 4, [7] * 8])
+    grey = np.random.default_rng(5).integers(0, 256, (19, 13), dtype=np.uint8)
+    turn = np.tile(order, (3, 2))[:19, :13]
+    raw = b"".join(b"\0" + line[own == n].tobytes() for n in range(1, 8) for line, own in zip(grey, turn) if (own == n).any())
+    parts = [(b"IHDR", struct.pack(">IIBBBBB", 13, 19, 8, 0, 0, 0, 1)), (b"IDAT", zlib.compress(raw)), (b"IEND", b"")]
+    png = P.PNG_SIGNATURE + b"".join(struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+                                     for kind, body in parts)
+    assert (P.decode_grey(png) == grey).all()

@@ -107,12 +107,28 @@ def test_triage_registration_only_inserts(spark, sf001):
 
     store = new_store(spark)
     rows = triage.register_rows(spark, sf001)
-    triage.register_into(store, rows, "t1")
+    triage.register_into(store, triage.requests(spark, sf001), run_id="t1")
     before = store.current("triage_patients")
     n = before.count()
     assert n == rows.filter(F.col("status") == "registered").count()
-    triage.register_into(store, rows, "t2")
+    triage.register_into(store, triage.requests(spark, sf001), run_id="t2")
     after = store.current("triage_patients")
     assert after.count() == n and after.exceptAll(before).isEmpty()
     quarantined = store.read("triage_quarantine").filter(F.col("run_id") == "t1").count()
     assert quarantined == rows.filter(F.col("status").isin("rejected", "refused")).count()
+
+
+def test_triage_registration_goes_on_in_a_second_run(spark, sf001):
+    from wardline.plans import triage
+
+    store = new_store(spark)
+    every = triage.requests(spark, sf001)
+    one_day = every.withColumn("received_at", F.lit("2025-03-01 12:00:00").cast("timestamp"))
+    for run_id, part in (("t1", "request_id % 2 = 0"), ("t2", "request_id % 2 = 1"), ("t3", "true")):
+        triage.register_into(store, one_day.where(part), run_id=run_id)
+    patients = store.current("triage_patients")
+    valid = triage.ops.register(one_day, triage.DEFAULT_AS_OF).where("status = 'registered'")
+    assert sorted(r[0] for r in patients.select("request_id").collect()) == sorted(r[0] for r in valid.select("request_id").collect())
+    numbers = sorted(int(r[0][-4:]) for r in patients.select("external_id").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert patients.where("size(admissions) = 0 AND size(radiographs) = 0").count() == len(numbers)

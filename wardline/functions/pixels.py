@@ -18,6 +18,8 @@ import numpy as np
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel for each PNG colour type.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# First column, first row, column step and row step of each pass of an interlaced PNG.
+INTERLACE_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 # ITU-R 601-2 luma weights for RGB to grey.
 LUMA = (0.299, 0.587, 0.114)
 
@@ -41,41 +43,44 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the row filters along diagonals: all pixels of one depend on earlier diagonals alone."""
     rows = raw.reshape(height, stride + 1)
-    kinds, lines = rows[:, 0], rows[:, 1:].astype(np.int32)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        line, kind = lines[y], kinds[y]
-        if kind == 0:
-            cur = line
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 1:
-            # Sub: a running sum along each byte lane, modulo 256
-            pad = (-stride) % bpp
-            lanes = np.concatenate([line, np.zeros(pad, dtype=np.int32)]).reshape(-1, bpp)
-            cur = (np.cumsum(lanes, axis=0) & 0xFF).ravel()[:stride]
-        elif kind == 3:
-            cur = line.copy()
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (cur[x] + ((left + prev[x]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line.copy()
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                c = prev[x - bpp] if x >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        else:
-            raise DecodeError(f"bad filter {kind}")
-        out[y] = cur
-        prev = cur
-    return out
+    kinds = rows[:, 0]
+    if kinds.max(initial=0) > 4:
+        raise DecodeError(f"bad filter {kinds.max()}")
+    if not kinds.any():
+        return rows[:, 1:].astype(np.int32)
+    width = -(-stride // bpp)
+    body = np.zeros((height, width * bpp), np.int32)
+    body[:, :stride] = rows[:, 1:]
+    # A row of zeros above and a pixel of zeros to the left stand for what lies outside.
+    pixels = np.zeros((height + 1, width + 1, bpp), np.int32)
+    pixels[1:, 1:] = body.reshape(height, width, bpp)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = pixels[y + 1, x], pixels[y, x + 1], pixels[y, x]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [0, left, up, (left + up) >> 1, nearest])
+        pixels[y + 1, x + 1] = (pixels[y + 1, x + 1] + guess) & 0xFF
+    return pixels[1:, 1:].reshape(height, -1)[:, :stride]
+
+
+def _samples(raw: np.ndarray, height: int, width: int, depth: int, channels: int) -> tuple[np.ndarray, int]:
+    """Samples of one run of scanlines as (height, width, channels), and the bytes they take."""
+    bits = depth * channels
+    stride = (width * bits + 7) // 8
+    size = height * (stride + 1)
+    if raw.size < size:
+        raise DecodeError("truncated image data")
+    lines = _unfilter(raw[:size], height, stride, max(1, bits // 8))
+    if depth == 16:
+        lines = lines[:, ::2]
+    elif depth < 8:
+        single = np.unpackbits(lines.astype(np.uint8), axis=1)[:, :width * depth]
+        lines = single.reshape(height, width, depth).dot(1 << np.arange(depth - 1, -1, -1))
+    return lines.reshape(height, width, channels), size
 
 
 def decode_grey(data: bytes) -> np.ndarray:
@@ -95,29 +100,24 @@ def decode_grey(data: bytes) -> np.ndarray:
     if header is None or not idat:
         raise DecodeError("missing header or data")
     width, height, depth, colour, _, _, interlace = header
-    if colour not in CHANNELS or interlace != 0 or depth not in (1, 2, 4, 8, 16):
+    if colour not in CHANNELS or interlace > 1 or depth not in (1, 2, 4, 8, 16):
         raise DecodeError("unsupported layout")
     try:
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     except zlib.error as exc:
         raise DecodeError(str(exc)) from exc
     channels = CHANNELS[colour]
-    bits = depth * channels
-    stride = (width * bits + 7) // 8
-    if raw.size < height * (stride + 1):
+    if raw.size * 8 < height * width * depth * channels:
         raise DecodeError("truncated image data")
-    lines = _unfilter(raw[:height * (stride + 1)], height, stride, max(1, bits // 8))
-    if depth == 16:
-        samples = lines.reshape(height, -1, 2)[:, :, 0].reshape(height, width, channels)
-    elif depth == 8:
-        samples = lines.reshape(height, width, channels)
-    else:
-        bits_per_row = np.unpackbits(lines.astype(np.uint8), axis=1)[:, :width * depth]
-        shaped = bits_per_row.reshape(height, width, depth)
-        values = shaped.dot(1 << np.arange(depth - 1, -1, -1))
-        if colour == 0:
-            values = values * (255 // ((1 << depth) - 1))
-        samples = values.reshape(height, width, 1)
+    samples = np.zeros((height, width, channels), np.int32)
+    used = 0
+    for left, top, across, down in INTERLACE_PASSES if interlace else [(0, 0, 1, 1)]:
+        part = samples[top::down, left::across]
+        if part.size:
+            part[...], size = _samples(raw[used:], *part.shape[:2], depth, channels)
+            used += size
+    if colour == 0 and depth < 8:
+        samples = samples * (255 // ((1 << depth) - 1))
     samples = samples.astype(np.float64)
     if colour == 3:
         if palette is None:

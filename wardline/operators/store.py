@@ -96,6 +96,14 @@ class BatchedRecords:
             F.count_if(F.col("outcome") == "conflict").alias("modified"))
 
 
+# The arrays of a patient document.
+ADMISSIONS_TYPE = ("array<struct<admission_date:string,discharge_date:string,department:string,"
+                   "diagnosis_code:string,diagnosis_description:string,status:string,"
+                   "diagnosis_category:string>>")
+RADIOGRAPHS_TYPE = ("array<struct<object_key:string,original_filename:string,"
+                    "file_size_bytes:bigint,ingested_at:timestamp>>")
+
+
 def nest_documents(patients: DataFrame, admissions: DataFrame, radiographs: DataFrame) -> DataFrame:
     """One document per patient with sorted admissions and radiographs arrays.
 
@@ -111,9 +119,6 @@ def nest_documents(patients: DataFrame, admissions: DataFrame, radiographs: Data
     rad = radiographs.groupBy(c("patient_external_id").alias("external_id")).agg(
         F.array_sort(F.collect_list(F.struct(
             "object_key", "original_filename", "file_size_bytes", "ingested_at"))).alias("_rad"))
-    adm_type = ("array<struct<admission_date:string,discharge_date:string,department:string,"
-                "diagnosis_code:string,diagnosis_description:string,status:string,"
-                "diagnosis_category:string>>")
     docs = patients.join(adm, "external_id", "left").join(rad, "external_id", "left")
     admissions_col = F.transform(
         F.coalesce(c("_adm"), F.array()),
@@ -123,10 +128,8 @@ def nest_documents(patients: DataFrame, admissions: DataFrame, radiographs: Data
                            a["diagnosis_code"].alias("diagnosis_code"),
                            a["diagnosis_description"].alias("diagnosis_description"),
                            a["status"].alias("status"),
-                           a["diagnosis_category"].alias("diagnosis_category"))).cast(adm_type)
-    rad_type = ("array<struct<object_key:string,original_filename:string,"
-                "file_size_bytes:bigint,ingested_at:timestamp>>")
-    radiographs_col = F.coalesce(c("_rad"), F.array()).cast(rad_type)
+                           a["diagnosis_category"].alias("diagnosis_category"))).cast(ADMISSIONS_TYPE)
+    radiographs_col = F.coalesce(c("_rad"), F.array()).cast(RADIOGRAPHS_TYPE)
     return docs.select(
         "external_id", "name", "birth_date", "gender", "blood_type", "age",
         admissions_col.alias("admissions"), radiographs_col.alias("radiographs"),

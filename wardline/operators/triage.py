@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions import triage as T
 from wardline.functions.timewindow import utc_day
 from wardline.operators.numbering import number_within
+from wardline.operators.store import ADMISSIONS_TYPE, RADIOGRAPHS_TYPE
 
 MAX_DAILY_COUNTER = 9999
 TRIAGE_SOURCE = "manual_triage"
@@ -84,6 +85,13 @@ def assign_ids(valid: DataFrame, existing_max: DataFrame | None = None) -> DataF
     return numbered.select(*kept, triage_id.alias("triage_id"), refused.alias("refused"))
 
 
+def highest_counters(patients: DataFrame) -> DataFrame:
+    """day and max_counter: the highest number among the stored triage ids of each day."""
+    parts = F.split("external_id", "-")
+    return patients.groupBy(F.to_date(parts[1], "yyyyMMdd").alias("day")).agg(
+        F.max(parts[2].cast("int")).alias("max_counter"))
+
+
 def register(requests: DataFrame, as_of: dt.date, existing_max: DataFrame | None = None,
              stored_ids: DataFrame | None = None) -> DataFrame:
     """One row per request: rejected, refused, conflict or registered.
@@ -120,7 +128,7 @@ def register(requests: DataFrame, as_of: dt.date, existing_max: DataFrame | None
 
 
 def registered_patients(register_rows: DataFrame) -> DataFrame:
-    """New patient documents for registered requests: empty arrays and a triage struct."""
+    """New patient documents for registered requests: empty arrays, a triage struct and the request's id."""
     c = F.col
     rows = register_rows.filter(c("status") == "registered")
     triage = F.struct(
@@ -130,7 +138,8 @@ def registered_patients(register_rows: DataFrame) -> DataFrame:
         c("triaged_at"), F.lit(TRIAGE_SOURCE).alias("source"),
         F.lit(T.RULES_VERSION).alias("rules_version"))
     return rows.select(
-        "external_id", "name", "birth_date", "gender", "blood_type", c("eff_age").alias("age"),
+        "request_id", "external_id", "name", "birth_date", "gender", "blood_type", c("eff_age").alias("age"),
+        F.array().cast(ADMISSIONS_TYPE).alias("admissions"), F.array().cast(RADIOGRAPHS_TYPE).alias("radiographs"),
         triage.alias("triage"), c("triaged_at").alias("created_at"),
         c("triaged_at").alias("updated_at"))
 

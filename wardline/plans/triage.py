@@ -50,23 +50,23 @@ def register_rows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
     return ops.register(requests(spark, root), as_of)
 
 
-def register_into(store, rows: DataFrame, run_id: str = "triage") -> DataFrame:
-    """Insert registered patients (never updating a stored id) and quarantine the rest.
+def register_into(store, incoming: DataFrame, as_of: dt.date = DEFAULT_AS_OF, run_id: str = "triage") -> DataFrame:
+    """Register the requests that the store does not know yet; stored patients are never changed.
 
-    ``rows`` are register rows; they are staged once, the new patient
-    documents are inserted into ``triage_patients`` and rejected or refused
-    requests are appended to ``triage_quarantine`` with their reason.
-    Returns the staged rows.
+    The ids of a day go on from its highest stored one. New patient documents are added to
+    ``triage_patients``; rejected, refused and conflicting requests are appended to
+    ``triage_quarantine`` with their reason. Returns one row per new request with its outcome.
     """
-    from wardline.operators.merge import insert_only
-
-    staged = store.commit("triage_register", rows, run_id)
-    patients = ops.registered_patients(staged)
     stored = store.current("triage_patients")
-    new, _ = insert_only(None if stored is None else stored.select("external_id"), patients)
-    store.commit("triage_patients", new if stored is None else stored.unionByName(new), run_id,
+    highest = None
+    if stored is not None:
+        incoming = incoming.join(stored.select("request_id"), "request_id", "left_anti")
+        highest = ops.highest_counters(stored)
+    staged = store.commit("triage_register", ops.register(incoming, as_of, highest, stored), run_id)
+    patients = ops.registered_patients(staged)
+    store.commit("triage_patients", patients if stored is None else stored.unionByName(patients), run_id,
                  key=("external_id",))
-    store.append("triage_quarantine", staged.filter(F.col("status").isin("rejected", "refused"))
+    store.append("triage_quarantine", staged.filter(F.col("status") != "registered")
                  .select("request_id", "status", "rejection_reason", "name", "gender", "birth_date",
                          F.lit(run_id).alias("run_id")))
     return staged
@@ -77,7 +77,7 @@ def triage_register(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     from wardline.plans.etl import Store
     from wardline.session import fresh_dir
 
-    staged = register_into(Store(spark, fresh_dir(spark, "store")), register_rows(spark, root, as_of))
+    staged = register_into(Store(spark, fresh_dir(spark, "store")), requests(spark, root), as_of)
     return staged.select("request_id", "status", "external_id", "level", "score", "reasons",
                          "triaged_at", "rejection_reason")
 
