@@ -19,6 +19,7 @@ from wardline.functions.timewindow import utc_day
 from wardline.operators import alerts as A
 from wardline.operators import triage as T
 from wardline.operators.runs import fold_run_events
+from wardline.sources.tables import read_if_written
 
 ALERT_KEY = ("alert_type", "source_id", "created_at")
 RUN_BUCKETS = 16
@@ -38,11 +39,7 @@ class AlertSink:
         self.root, self.kind, self.compute, self.part = root.rstrip("/"), kind, compute, part
 
     def _read(self, spark, name):
-        path = f"{self.root}/{name}/kind={self.kind}"
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            return None
+        return read_if_written(spark, f"{self.root}/{name}/kind={self.kind}")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
