@@ -140,6 +140,16 @@ def test_repeated_passages_stay_once(spark):
     assert {tuple(r) for r in got.collect()} == {(2, 0, 1, 1), (5, 0, 1, 1)}
 
 
+def test_rows_that_share_a_doc_id_keep_their_own_text(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, "unlike " * 3 + " ".join(f"other{i}" for i in range(40))), (2, None), (2, text), (2, "short"), (3, text + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    linked = {(r["doc_id"], r["n_shingles"]): r["component_id"] for r in jaccard_join.link_documents(docs).collect()}
+    assert linked[(2, 36)] == linked[(3, 37)] == 2 and linked[(1, 39)] == 1
+    repeats = paragraphs.repeated_paragraphs(docs)
+    assert [tuple(r) for r in repeats.collect()] == [(3, 0, 2, 0)]
+
+
 def test_class_model_beats_word_counts_on_held_out_texts(spark):
     own = random.Random(2)
     left, right = [f"l{i}" for i in range(30)], [f"r{i}" for i in range(30)]

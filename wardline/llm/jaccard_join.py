@@ -19,18 +19,13 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import components
 from wardline.llm.regions import candidate_groups, near_links
-from wardline.llm.words import mix, run_hashes, shingle_sets, text_slices, word_spans
+from wardline.llm.words import run_hashes, set_key, shingle_sets, text_slices, word_spans
 from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
 
 BITS = 22
 
 
-def set_key(own: np.ndarray) -> np.int64:
-    """One number for a set of shingle hashes."""
-    return mix(np.array([mix(own).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0]
-
-
 def shingle_totals(docs: DataFrame, words: int) -> np.ndarray:
     """How often shingles occur in all texts, by the leading bits of their hash: a table of fixed size."""
     chunk = 1 << 16
@@ -104,9 +99,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keys = docs.sparkSession.read.parquet(folder)
     groups = candidate_groups(document_marks(docs, words, percent))
     one_each = keys.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    chosen = groups.join(one_each, F.col("node") == F.col("key")).select("doc_id", "key", F.col("component").alias("region"))
-    texts = docs.join(chosen, "doc_id").dropDuplicates(["key"])
-    joined = components(near_links(texts, words, percent))
+    members = groups.join(one_each, F.col("node") == F.col("key")).select(F.col("component").alias("region"), "key", "doc_id")
+    joined = components(near_links(members, lambda some: docs.join(some, "doc_id"), words, percent))
     sets = one_each.join(joined, F.col("key") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "key").alias("joined"))
     least = sets.groupBy("joined").agg(F.min("doc_id").alias("component_id"))

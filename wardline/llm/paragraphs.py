@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
-from wardline.llm.jaccard_join import set_key
 from wardline.llm.regions import candidate_groups, near_links
-from wardline.llm.words import mix, run_hashes, text_slices, word_spans
+from wardline.llm.words import mix, run_hashes, set_key, text_slices, word_spans
 from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
 
@@ -101,19 +100,18 @@ def paragraph_marks(docs: DataFrame, least_words: int, bands: int) -> DataFrame:
 
 
 def chosen_paragraphs(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """region, key and text of the paragraphs at (doc_id, line)."""
-    lines = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "region")).alias("wanted"))
+    """region and text of the paragraphs at (doc_id, line); rows of a repeated doc_id may lack the line."""
+    lines = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("line", "region")).alias("wanted"))
 
     def run(batches):
         for part in text_slices(batches):
             out = []
             for row in part.to_pylist():
-                lines = row["text"].split("\n")
-                out += [{"region": w["region"], "key": w["key"], "text": lines[w["line"]]} for w in row["wanted"]]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("region", pa.int64()), ("key", pa.int64()), ("text", pa.string())]))
+                lines = (row["text"] or "").split("\n")
+                out += [{"region": w["region"], "text": lines[w["line"]]} for w in row["wanted"] if w["line"] < len(lines)]
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("region", pa.int64()), ("text", pa.string())]))
 
-    return (docs.join(lines, "doc_id").select("text", "wanted")
-            .mapInArrow(run, "region long, key long, text string").dropDuplicates(["key"]))
+    return docs.join(lines, "doc_id").select("text", "wanted").mapInArrow(run, "region long, text string")
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -127,7 +125,7 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent
     groups = candidate_groups(paragraph_marks(docs, least_words, bands_for(percent)))
     chosen = groups.join(first, F.col("node") == F.col("key")).select(
         "first.doc_id", "first.line", "key", F.col("component").alias("region"))
-    joined = components(near_links(chosen_paragraphs(docs, chosen), WORDS, percent))
+    joined = components(near_links(chosen, lambda some: chosen_paragraphs(docs, some), WORDS, percent))
     sets = first.join(joined, F.col("key") == F.col("node"), "left").where("component IS NOT NULL OR first != last")
     sets = sets.select("key", "first", F.coalesce("component", "key").alias("joined"))
     stays = sets.groupBy("joined").agg(F.min("first").alias("stays"))
@@ -145,7 +143,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
             texts = []
             for text, gone in zip(part.column("text").to_pylist(), part.column("gone").to_pylist()):
                 gone = set(gone)
-                texts.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
+                texts.append(text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return docs.select("doc_id", "text").join(gone, "doc_id").mapInArrow(run, "doc_id long, text string")

@@ -12,7 +12,7 @@ of near pairs connects, without listing all pairs of a large group of copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
-from wardline.llm.words import shingle_sets
+from wardline.llm.words import set_key, shingle_sets, text_slices
 from wardline.session import fresh_dir
 
 PIVOTS = 4
@@ -120,20 +120,27 @@ def candidate_groups(marks: DataFrame) -> DataFrame:
     return components(edges)
 
 
-def near_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def near_links(members: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
     """a and b: links between keys of one region whose shingle sets are near.
 
-    ``texts`` has region, key and text, each key once in a region and texts with at least one word.
+    ``members`` has region, key and where the text is, each key once in a region; ``texts_of`` gives region
+    and text of such rows. Only regions too large for one task have their texts written; the others' texts
+    go straight to their task.
     """
-    spark = texts.sparkSession
+    spark = members.sparkSession
     folder = fresh_dir(spark, "regions")
     radius = 1 - percent / 100
-    texts = texts.select(F.col("region").cast("long").alias("region"), "key", "text")
-    found: list[DataFrame] = []
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    large = _large(members)
+    found = [_small_regions(texts_of(members.join(large, "region", "left_anti")), words, percent)]
+    if large.isEmpty():
+        return found[0]
+    texts = _with_own_key(texts_of(members.join(large, "region", "left_semi")), words)
     for turn in range(ROUNDS + 1):
         texts.write.parquet(f"{folder}/{turn}")
         texts = spark.read.parquet(f"{folder}/{turn}")
-        large = texts.groupBy("region").count().where(F.col("count") > LARGEST)
+        large = _large(texts)
         found.append(_small_regions(texts.join(large, "region", "left_anti"), words, percent))
         if large.isEmpty():
             break
@@ -162,6 +169,23 @@ def near_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return links_found
 
 
+def _large(members: DataFrame) -> DataFrame:
+    """region and count of the regions with too many texts for one task."""
+    return members.groupBy("region").count().where(F.col("count") > LARGEST)
+
+
+def _with_own_key(texts: DataFrame, words: int) -> DataFrame:
+    """region, key and text, where the key is that of the text's own set: a repeated doc_id may hold several texts."""
+    def run(batches):
+        for part in text_slices(batches):
+            keys = [set_key(own) if len(own) else None for own in shingle_sets(part.column("text"), words)]
+            yield pa.RecordBatch.from_arrays([part.column("region"), pa.array(keys, pa.int64()), part.column("text")],
+                                             ["region", "key", "text"])
+
+    return (texts.select("region", "text").mapInArrow(run, "region long, key long, text string")
+            .where("key IS NOT NULL").dropDuplicates(["region", "key"]))
+
+
 def _blocks(rest: DataFrame) -> DataFrame:
     """Deal large regions into groups, and put every two groups together in a region of their own."""
     groups = F.ceil(F.col("count") * 2 / LARGEST).cast("int")
@@ -196,22 +220,22 @@ def _measure(rest: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _small_regions(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links inside regions that fit one task."""
+    """Links inside regions that fit one task; texts with equal sets count once."""
     def run(batches):
-        held, keys, sets = None, [], []
+        held, sets = None, {}
 
         def close():
-            pairs = [(keys[i], keys[j]) for i, j in links(sets, percent)] if len(keys) > 1 else []
+            keys = list(sets)
+            pairs = [(keys[i], keys[j]) for i, j in links(list(sets.values()), percent)] if len(keys) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*pairs)) or [[], []])], ["a", "b"])
 
-        for batch in batches:
-            found = shingle_sets(batch.column("text"), words)
-            for region, key, own in zip(batch.column("region").to_pylist(), batch.column("key").to_pylist(), found):
+        for part in text_slices(batches):
+            for region, own in zip(part.column("region").to_pylist(), shingle_sets(part.column("text"), words)):
                 if region != held:
                     yield close()
-                    held, keys, sets = region, [], []
-                keys.append(key)
-                sets.append(own)
+                    held, sets = region, {}
+                if len(own):
+                    sets[set_key(own)] = own
         yield close()
 
-    return texts.repartition("region").sortWithinPartitions("region").mapInArrow(run, "a long, b long")
+    return texts.select("region", "text").repartition("region").sortWithinPartitions("region").mapInArrow(run, "a long, b long")
