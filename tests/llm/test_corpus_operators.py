@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.llm import class_model, html_text, jaccard_join, line_runs, neighbours, packed_ids
-from wardline.llm import paragraphs, pieces, quality, tiling
+from wardline.llm import paragraphs, pieces, quality, regions, tiling
 from wardline.llm.regions import links
 
 RANDOM = random.Random(4)
@@ -140,6 +140,17 @@ def test_repeated_passages_stay_once(spark):
     assert {tuple(r) for r in got.collect()} == {(2, 0, 1, 1), (5, 0, 1, 1)}
 
 
+def test_regions_too_large_for_a_task_keep_all_links(spark, monkeypatch):
+    measure, split = regions._measure, []
+    monkeypatch.setattr(regions, "LARGEST", 8)
+    monkeypatch.setattr(regions, "_measure", lambda *given: split.append(1) or measure(*given))
+    texts = [changed(BASE, range(i % 5, 200, 20 + 9 * i)) for i in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = groups_of({i: word_set(t, 5) for i, t in enumerate(texts)}, 80)
+    assert {r.doc_id: r.component_id for r in jaccard_join.link_documents(docs).collect()} == want
+    assert split
+
+
 def test_rows_that_share_a_doc_id_keep_their_own_text(spark):
     text = " ".join(f"word{i}" for i in range(40))
     rows = [(1, "unlike " * 3 + " ".join(f"other{i}" for i in range(40))), (2, None), (2, text), (2, "short"), (3, text + " end")]
