@@ -172,6 +172,18 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 100
 
 
+def test_class_model_learns_the_neighbours_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT", 6)
+    own = random.Random(3)
+    left, right = [f"l{i}" for i in range(60)], [f"r{i}" for i in range(60)]
+    often = lambda side: own.choice(side[:3] if own.random() < 0.4 else side)
+    rows = [(i, " ".join(often(left) + " " + often(right) for _ in range(20))) for i in range(200)]
+    scores = class_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0).collect()
+    held = [r for r in scores if r.held_out]
+    # Knowing on which side each word stands is worth nearly log10(2) a word.
+    assert sum(r.score - r.base_score for r in held) > 0.2 * sum(r.n_tokens for r in held)
+
+
 def test_toxic_documents_are_rejected(spark):
     rows = [(i, text(80, i) + (" vile" * 2 if i % 3 == 0 else ""), i % 3) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, third int")

@@ -1,13 +1,16 @@
 """Score texts with a class-based bigram language model.
 
-Exchange clustering gives the most frequent words classes: one word after the other moves to the class
-under which the class bigrams of the training texts are most likely. A word's probability is that
-of its class after the class before, times its share of the class. All other words form one class, in which
-unseen words have a place too, and a plain unigram model is mixed in, so no text has probability zero.
+Exchange clustering gives every training word a class: a word moves to the class under which the class
+bigrams of the training texts are most likely. It begins on the driver with the most frequent words, one after
+the other. Then rounds in Spark place all words: each word's neighbours are counted by class, and the words move
+at once, measured against the class bigrams of the round before. A word's probability is that of its class after
+the class before, times its share of the class. Words seen once tell how likely each class is to hold an
+unseen word, and a plain unigram model is mixed in, so no text has probability zero.
 
-Texts are read once and kept as numbers into the sorted distinct words of their batch. Counts of
-all words are summed by Spark over all batches and sent back to the batches that need them, so no
-task holds the vocabulary. Only the bigrams of the frequent words, a table of bounded size, reach the driver.
+Texts are read once and kept as numbers into the sorted distinct words of their batch. What is known of
+a word is joined over all batches in one of many ranges of word hashes and sent back to the batches that need it,
+so no task holds the vocabulary. Only two tables of bounded size reach the driver: the bigrams of the
+frequent words, and those of the classes.
 
 Each text ends with an end token, which is all that null and empty texts have. Rows with a null doc_id train
 the model. Repeated rows count each time. Without training rows every token is unseen.
@@ -15,10 +18,13 @@ the model. Repeated rows count each time. Without training rows every token is u
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.words import text_slices, word_spans
@@ -29,8 +35,11 @@ BATCH_TOKENS = 4_000_000
 FREQUENT = 2000
 CLASSES = 48
 PASSES = 6
+ROUNDS = 3
+RANGE_WORDS = 50_000
 MIXED = 0.9
-END, OTHER = 0, 1  # symbols before those of the frequent words
+CLASS_ROWS = "batch long, part long, classes binary, n binary"
+END, OTHER = 0, 1  # symbols before those of the frequent words, and classes before those of words
 
 
 def numbered_texts(docs: DataFrame, held_out: Column, folder: str) -> DataFrame:
@@ -65,26 +74,27 @@ def numbered_texts(docs: DataFrame, held_out: Column, folder: str) -> DataFrame:
     schema = pa.schema([("batch", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
                         ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("numbers", pa.binary())])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held"))
-    texts.mapInArrow(run, "batch long, words binary, counts binary, doc_ids array<long>, held_out array<boolean>, "
-                          "sizes array<long>, numbers binary").write.option("compression", "zstd").parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    spark, name = docs.sparkSession, f"class_model_{uuid4().hex}"
+    # Stored in buckets, the batches need no shuffle when they meet what is known of their words.
+    (texts.mapInArrow(run, "batch long, words binary, counts binary, doc_ids array<long>, held_out array<boolean>, "
+                           "sizes array<long>, numbers binary")
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch").option("compression", "zstd").option("path", folder).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes, the files stay
+    return stored
 
 
 def word_counts(texts: DataFrame, folder: str) -> DataFrame:
-    """Write batch, word, n (its count in all training texts) and once (true in one row of each word)."""
+    """Write word and n, its count in all training texts."""
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(words), row["batch"])), pa.array(words),
-                     pa.array(np.frombuffer(row["counts"], "<u4").astype(np.int64))], ["batch", "word", "n"])
-
-    # A word has one row per batch at most, so even the commonest makes a small group.
-    same = Window.partitionBy("word")
-    rows = texts.select("batch", "words", "counts").mapInArrow(run, "batch long, word long, n long")
-    (rows.select("batch", "word", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("batch")) == 1).alias("once"))
-     .write.option("compression", "zstd").parquet(folder))
+                counts = np.frombuffer(row["counts"], "<u4").astype(np.int64)
+                seen = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["words"], np.int64)[seen]), pa.array(counts[seen])], ["word", "n"])
+
+    rows = texts.select("words", "counts").mapInArrow(run, "word long, n long")
+    rows.groupBy("word").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
 
@@ -118,6 +128,10 @@ def frequent_bigrams(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return table.reshape(size, size)
 
 
+def weight(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
     """Class of each symbol; end and other keep classes 0 and 1 to themselves."""
     size = len(pairs)
@@ -129,9 +143,6 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     total = pairs.sum(0)
     sums = total @ member
 
-    def weight(x):
-        return x * np.log(np.maximum(x, 1))
-
     order = 2 + np.argsort(-total[2:], kind="stable")
     for _ in range(passes):
         moved = 0
@@ -165,50 +176,168 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     return of
 
 
+def first_classes(texts: DataFrame, frequent: np.ndarray, of: np.ndarray) -> DataFrame:
+    """Classes of each batch's words as ``class_rows`` wants them: those of the frequent words; the others wait in one class."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = of[symbols(np.frombuffer(row["words"], np.uint64), frequent)].astype(np.uint8)
+                yield pa.RecordBatch.from_pylist([{"batch": row["batch"], "part": 0, "classes": found.tobytes(), "n": bytes(8 * len(found))}], schema)
+
+    schema = pa.schema([("batch", pa.int64()), ("part", pa.int64()), ("classes", pa.binary()), ("n", pa.binary())])
+    return texts.select("batch", "words").mapInArrow(run, CLASS_ROWS)
+
+
+def with_classes(texts: DataFrame, classes: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """Call ``run`` with each batch's row, and the class and training count of each of its words."""
+    def both(batch: pa.Table, parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("part")
+        of = np.frombuffer(b"".join(parts.column("classes").to_pylist()), np.uint8)
+        return run(batch.to_pylist()[0], of, np.frombuffer(b"".join(parts.column("n").to_pylist()), np.int64))
+
+    return texts.groupBy("batch").cogroup(classes.groupBy("batch")).applyInArrow(both, schema)
+
+
+def class_bigrams(texts: DataFrame, classes: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each other one in the training texts, and how many words seen once each class has."""
+    def run(row, of, n):
+        numbers = np.frombuffer(row["numbers"], "<u4")
+        trains = np.repeat(~np.array(row["held_out"]), row["sizes"])
+        now = of[numbers]
+        pairs = np.insert(now[:-1], 0, END).astype(np.int32) * count + now
+        once = now[trains & (n == 1)[numbers]]
+        sums = np.concatenate([np.bincount(pairs[trains], minlength=count * count), np.bincount(once, minlength=count)])
+        cells = np.flatnonzero(sums)
+        return pa.table({"cell": cells, "n": sums[cells]})
+
+    rows = with_classes(texts.select("batch", "held_out", "sizes", "numbers"), classes, run, "cell long, n long")
+    cells = rows.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(count * count + count)
+    table[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    return table[: count * count].reshape(count, count), table[count * count :]
+
+
+def neighbour_classes(texts: DataFrame, classes: DataFrame, count: int, parts: int) -> DataFrame:
+    """For each batch and range of word hashes: the words, their classes, and how often each class stands before and after each word."""
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def run(row, of, n):
+        words, numbers = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["numbers"], "<u4")
+        trains = np.repeat(~np.array(row["held_out"]), row["sizes"])
+        now = of[numbers]
+        bounds = np.array([0, *np.searchsorted(words, edges), len(words)])
+        # A word's cells: the classes before it, then those after it. All words but the end token have a next one in their text.
+        sides = []
+        for shift, beside in ((0, np.insert(now[:-1], 0, END)), (count, np.append(now[1:], np.uint8(END)))):
+            cells, sums = np.unique(numbers[trains].astype(np.int64) * (2 * count) + shift + beside[trains], return_counts=True)
+            sides.append((cells, sums.astype("<u4"), np.searchsorted(cells, bounds * (2 * count))))
+        out = []
+        for part in np.flatnonzero(np.diff(bounds)).tolist():
+            low, high = int(bounds[part]), int(bounds[part + 1])
+            cells = [cells[at[part] : at[part + 1]] for cells, _, at in sides]
+            sums = [sums[at[part] : at[part + 1]] for _, sums, at in sides]
+            out.append({"batch": row["batch"], "part": part, "words": words[low:high].tobytes(), "classes": of[low:high].tobytes(),
+                        "cells": (np.concatenate(cells) - low * 2 * count).astype("<u4").tobytes(), "sums": np.concatenate(sums).tobytes()})
+        return pa.Table.from_pylist(out, schema)
+
+    schema = pa.schema([("batch", pa.int64()), ("part", pa.int64()), ("words", pa.binary()), ("classes", pa.binary()),
+                        ("cells", pa.binary()), ("sums", pa.binary())])
+    return with_classes(texts.select("batch", "words", "held_out", "sizes", "numbers"), classes, run,
+                        "batch long, part long, words binary, classes binary, cells binary, sums binary")
+
+
+def best_classes(owner: np.ndarray, cells: np.ndarray, sums: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Class that suits each word best. ``owner`` is the word of each cell, in order; words without cells were not seen in training."""
+    count = len(pairs)
+    beside, sizes = np.concatenate([pairs, pairs.T]), pairs.sum(0)
+    new = np.full(len(old), OTHER, np.uint8)
+    words, starts = np.unique(owner, return_index=True)
+    starts = np.append(starts, len(owner))
+
+    def gain(now, more, own):
+        """What ``more`` adds in each class; in its own class, where it is counted already, what it added."""
+        added = weight(now + more[:, None]) - weight(now)
+        rows = np.arange(len(own))
+        added[rows, own] = weight(now[rows, own]) - weight(np.maximum(now[rows, own] - more, 0))
+        return added
+
+    for a in range(0, len(words), 1000):
+        some, at = words[a : a + 1000], starts[a : a + 1001]
+        inside = slice(at[0], at[-1])
+        n = np.add.reduceat(np.where(cells[inside] < count, sums[inside], 0), at[:-1] - at[0])
+        gains = np.add.reduceat(gain(beside[cells[inside]], sums[inside], old[owner[inside]]), at[:-1] - at[0])
+        gains -= 2 * gain(np.tile(sizes, (len(some), 1)), n, old[some])
+        new[some] = np.argmax(gains[:, 2:], 1) + 2 if count > 2 else OTHER
+    return new
+
+
+def moved_words(neighbours: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """Classes after all words have moved at once, with each word's count, for each batch."""
+    width = 2 * len(pairs)
+
+    def run(part: pa.Table) -> pa.Table:
+        rows = part.to_pylist()
+        own = [np.frombuffer(r["words"], np.uint64) for r in rows]
+        words, place = np.unique(np.concatenate(own), return_inverse=True)
+        places = np.split(place, np.cumsum([len(w) for w in own])[:-1])
+        old = np.zeros(len(words), np.uint8)
+        old[place] = np.frombuffer(b"".join(r["classes"] for r in rows), np.uint8)
+        cells = [np.frombuffer(r["cells"], "<u4") for r in rows]
+        cells, which = np.unique(np.concatenate([at[c // width] * width + c % width for at, c in zip(places, cells)]), return_inverse=True)
+        sums = np.bincount(which, np.frombuffer(b"".join(r["sums"] for r in rows), "<u4"), len(cells))
+        owner, cells = cells // width, cells % width
+        new = best_classes(owner, cells, sums, old, pairs)
+        new[words == END] = END
+        n = np.bincount(owner, np.where(cells < len(pairs), sums, 0), len(words)).astype(np.int64)
+        return pa.table({"batch": part.column("batch"), "part": part.column("part"), "classes": [new[at].tobytes() for at in places],
+                         "n": [n[at].tobytes() for at in places]})
+
+    return neighbours.groupBy("part").applyInArrow(run, CLASS_ROWS)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the texts that are not held out, and score all texts."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "class-model")
     texts = numbered_texts(docs, held_out, f"{folder}/texts")
-    counts = word_counts(texts, f"{folder}/counts")
-    words = counts.where("once AND n > 0")
+    words = word_counts(texts, f"{folder}/counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toArrow()
     frequent = np.sort(top.column("word").to_numpy().astype(np.int64).view(np.uint64))
-    pairs = frequent_bigrams(texts, frequent)
-    of = exchange(pairs)
-    member = np.eye(int(of.max()) + 1)[of]
-    after = member.T @ pairs @ member
+    of = exchange(frequent_bigrams(texts, frequent))
+    count = int(of.max()) + 1
+    classes = first_classes(texts, frequent, of)
+    pairs, once = class_bigrams(texts, classes, count)
+    for turn in range(ROUNDS):
+        neighbours = neighbour_classes(texts, classes, count, distinct // RANGE_WORDS + 16)
+        moved_words(neighbours, pairs).write.option("compression", "zstd").parquet(f"{folder}/classes-{turn}")
+        classes = spark.read.parquet(f"{folder}/classes-{turn}")
+        pairs, once = class_bigrams(texts, classes, count)
     # Add one to every class, so that each can follow each.
-    after = (after + 1) / (after + 1).sum(1, keepdims=True)
-    total = pairs.sum(0)
-    # Share of its class for each frequent word; the other words share their class with one unseen word.
-    share = total / np.maximum((total @ member)[of], 1)
-    rare_types = distinct - int((total > 0).sum()) + int(total[OTHER] > 0) + 1
-    rare_tokens = total[OTHER] + rare_types
-
-    def run(batch: pa.Table, known: pa.Table) -> pa.Table:
-        row = batch.to_pylist()[0]
-        hashes = known.column("word").to_numpy().view(np.uint64)
-        n = known.column("n").to_numpy()[np.argsort(hashes)]
-        symbol = symbols(np.frombuffer(row["words"], np.uint64), frequent)
+    after = (pairs + 1) / (pairs + 1).sum(1, keepdims=True)
+    # An unseen word may belong to any class, as the words seen once do.
+    once[[END, OTHER]] = 0, 1
+    sizes = pairs.sum(0) + once
+    after[OTHER] = once @ after / once.sum()
+    after[:, OTHER] = after @ (once / np.maximum(sizes, 1))
+
+    def run(row, of, n):
         base = (n + 1) / (tokens + distinct + 1)
-        emitted = np.where(symbol == OTHER, (n + 1) / rare_tokens, np.where(symbol == END, 1.0, share[symbol]))
+        emitted = np.where(of < 2, 1.0, n / np.maximum(sizes[of], 1))
         numbers = np.frombuffer(row["numbers"], "<u4")
-        classes = of[symbol]
-        now = classes[numbers]
+        now = of[numbers]
         chance = after[np.insert(now[:-1], 0, END), now] * emitted[numbers]
-        sizes = np.array(row["sizes"])
-        starts = np.cumsum(sizes) - sizes
+        sizes_of = np.array(row["sizes"])
+        starts = np.cumsum(sizes_of) - sizes_of
         own = base[numbers]
         return pa.table({
-            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": sizes,
-            "n_known": np.add.reduceat((n > 0)[numbers].astype(np.int64), starts), "train_tokens": np.full(len(sizes), tokens),
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": sizes_of,
+            "n_known": np.add.reduceat((n > 0)[numbers].astype(np.int64), starts), "train_tokens": np.full(len(sizes_of), tokens),
             "base_score": np.add.reduceat(np.log10(own), starts),
             "score": np.add.reduceat(np.log10(MIXED * chance + (1 - MIXED) * own), starts)})
 
-    return texts.drop("counts").groupBy("batch").cogroup(counts.select("batch", "word", "n").groupBy("batch")).applyInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return with_classes(texts.drop("words", "counts"), classes, run,
+                        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
