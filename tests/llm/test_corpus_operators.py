@@ -133,6 +133,13 @@ def test_later_runs_of_lines_go(spark):
         (1, rows[0][1]), (2, "second\n\nother"), (4, None), (5, ""), (6, "first\nalone"), (None, run)}
 
 
+def test_long_lines_and_short_runs_go_whatever_stands_around(spark):
+    long, pair = text(60, 20), text(30, 21) + "\n" + text(30, 22)
+    rows = [(1, f"a\n{long}\nb\n{pair}\nc"), (2, f"d\n{long}\ne"), (3, long), (4, f"f\n{pair}\ng"), (5, "a\nother\nb")]
+    got = line_runs.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: sorted(r.gone) for r in got} == {2: [1], 3: [0], 4: [1, 2]}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = text(60, 9)
     rows = [(1, "a\n" + passage), (2, changed(passage, [30]) + "\nb"), (3, text(60, 10)), (4, None), (5, passage)]

@@ -1,92 +1,62 @@
 """Delete runs of lines that repeat an earlier run, in the same document or another.
 
-Lines are compared by their hash without outer white space; blank lines do not count. Winnowing
-picks, from every ``window`` neighbouring pairs of lines, the pair with the smallest hash, so any
-repeated run of ``window`` + 1 lines shares a picked pair with its source. Each picked pair is joined
-to the first place where it was picked, and the match is extended over the lines on both sides as
-far as the next picked pair can be. What is matched and comes later is deleted.
+Lines are compared by their hash without outer white space; blank lines do not count. A run is two lines
+or more, or one line of at least ``LONG_LINE`` words. Every pair of neighbouring lines and every long line is
+joined to the first place where it stands, and goes if that is an earlier one. The pairs of a run overlap, so
+a run goes as a whole, also when its parts first stood in different documents. One copy of each line stays.
 
-Everything is a DataFrame expression: no row leaves the JVM. A pair's rows are combined before they
+Everything is a DataFrame expression: no row leaves the JVM. The rows of a pair are combined before they
 are shuffled, and only hashes travel until the lines to delete are known.
 
-Null texts and texts of fewer than two lines with words stay as they are. Rows with a null doc_id
+Null texts and texts without words stay as they are. Rows with a null doc_id
 stay as they are. Repeated rows with one doc_id are one document here. Other columns are kept by
 ``without_repeated_lines`` and ignored elsewhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.sources.tables import read_table
 
-WINDOW = 3
+LONG_LINE = 50
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """doc_id and, for each line with words in order, its number and hash."""
+    """doc_id and, for each line with words in order, its number, its hash and whether it is long."""
     lines = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("line"), F.trim(F.regexp_replace(line, r"\s+", " ")).alias("words")))
     full = F.filter(lines, lambda x: x["words"] != "")
+    spaces = lambda words: F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.transform(full, lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["words"]).alias("hash"))).alias("lines"))
-
-
-def _at(array: Column, i: Column) -> Column:
-    return F.try_element_at(array, F.when(i >= 0, i + 1))
-
-
-def picked_pairs(lines: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The picked pairs of lines: pair (hash), doc_id, at (place among lines with words), and the hashes around them."""
-    pairs = lines.where(F.size("lines") > 1).select("doc_id", F.col("lines.hash").alias("hashes"))
-    pairs = pairs.select("doc_id", "hashes", F.zip_with(
-        F.slice("hashes", F.lit(1), F.size("hashes") - 1), F.slice("hashes", F.lit(2), F.size("hashes") - 1),
-        lambda a, b: F.xxhash64(a, b)).alias("pairs"))
-    # Equal hashes in one window: the last is picked, as arrays of (hash, -place) order them.
-    placed = F.transform("pairs", lambda p, i: F.struct(p.alias("pair"), (-i).alias("back")))
-    pairs = pairs.select("doc_id", "hashes", placed.alias("placed"))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("placed") - window + 1))
-    minima = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("placed", i, window))))
-    rows = pairs.select("doc_id", "hashes", F.explode(minima).alias("m")).select(
-        "doc_id", "hashes", F.col("m.pair").alias("pair"), (-F.col("m.back")).alias("at"))
-    around = range(1, window)
-    return rows.select(
-        "pair", "doc_id", "at",
-        F.array(*[_at(F.col("hashes"), F.col("at") - k) for k in around]).alias("before"),
-        F.array(*[_at(F.col("hashes"), F.col("at") + 1 + k) for k in around]).alias("after"))
-
-
-def _same(name: str, window: int) -> Column:
-    """How many lines in a row, next to the pair, are the same in both places."""
-    found = F.lit(0)
-    for k in reversed(range(window - 1)):
-        found = F.when(F.col(f"{name}")[k] == F.col(f"first.{name}")[k], found + 1).otherwise(0)
-    return found
-
-
-def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+        F.transform(full, lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["words"]).alias("hash"),
+                                             (spaces(x["words"]) >= LONG_LINE - 1).alias("long"))).alias("lines"))
+
+
+def marks(lines: DataFrame) -> DataFrame:
+    """mark (hash), doc_id, line and last line of each pair of neighbouring lines and each long line."""
+    count = F.greatest(F.size("lines") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("lines", F.lit(1), count), F.slice("lines", F.lit(2), count), lambda a, b: F.struct(
+        F.xxhash64(a["hash"], b["hash"]).alias("mark"), a["line"].alias("line"), b["line"].alias("last")))
+    long = F.transform(F.filter("lines", lambda x: x["long"]), lambda x: F.struct(
+        x["hash"].alias("mark"), x["line"].alias("line"), x["line"].alias("last")))
+    return lines.select("doc_id", F.explode(F.concat(pairs, long)).alias("m")).select("m.mark", "doc_id", "m.line", "m.last")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and gone: the numbers of the lines that repeat an earlier run."""
-    lines = line_hashes(docs)
-    picked = picked_pairs(lines, window)
-    place = F.struct("doc_id", "at", "before", "after")
-    first = picked.groupBy("pair").agg(F.min(place).alias("first"), F.max(F.struct("doc_id", "at")).alias("last")).where(
-        F.struct("first.doc_id", "first.at") != F.col("last")).drop("last")
-    later = picked.join(first, "pair").where(F.struct("doc_id", "at") != F.struct("first.doc_id", "first.at"))
+    placed = marks(line_hashes(docs))
+    place = F.struct("doc_id", "line", "last")
+    first = placed.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first != final").drop("final")
     # Inside one document, a run must not delete the lines it repeats.
-    room = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("at") - F.col("first.at")).otherwise(F.lit(1 << 30))
-    runs = later.select("doc_id", "at", room.alias("room"), _same("before", window).alias("left"), _same("after", window).alias("right"))
-    spans = runs.where("room > 1").select("doc_id", F.sequence(
-        F.col("at") - F.least("left", F.greatest(F.lit(0), F.col("room") - F.col("right") - 2)), F.col("at") + 1 + F.least("right", F.col("room") - 2)).alias("span"))
-    # The numbers among lines with words become line numbers of the text.
-    gone = spans.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("span"))).alias("places"))
-    numbers = lines.select("doc_id", F.col("lines.line").alias("numbers"))
-    return numbers.join(gone, "doc_id").select("doc_id", F.transform("places", lambda i: F.get("numbers", i)).alias("gone")).dropDuplicates(["doc_id"])
-
-
-def without_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without repeated runs; those of which no words are left go. All columns are kept."""
-    gone = repeated_lines(docs, window).select(F.struct(F.col("doc_id").alias("id"), "gone").alias("cut"))
+    later = placed.join(first, "mark").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") > F.col("first.last")))
+    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.array("line", "last")))).alias("gone"))
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents without repeated lines; those of which no words are left go. All columns are kept."""
+    gone = repeated_lines(docs).select(F.struct(F.col("doc_id").alias("id"), "gone").alias("cut"))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     both = whole.join(gone, F.col("row.doc_id") == F.col("cut.id"), "left").select("row", "cut.gone", F.split("row.text", "\n", -1).alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
