@@ -140,6 +140,14 @@ def test_long_lines_and_short_runs_go_whatever_stands_around(spark):
     assert {r.doc_id: sorted(r.gone) for r in got} == {2: [1], 3: [0], 4: [1, 2]}
 
 
+def test_a_run_goes_whole_though_its_start_stood_elsewhere_before(spark):
+    runs = [[f"{name} {i}" for name in "xyzw"] for i in range(16)]
+    rows = [row for i, run in enumerate(runs) for row in (
+        (i, "\n".join([*run[:2], f"other {i}"])), (100 + i, "\n".join(run)), (200 + i, "\n".join(run)))]
+    got = {r.doc_id: sorted(r.gone) for r in line_runs.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {100 + i: [0, 1] for i in range(16)} | {200 + i: [0, 1, 2, 3] for i in range(16)}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = text(60, 9)
     rows = [(1, "a\n" + passage), (2, changed(passage, [30]) + "\nb"), (3, text(60, 10)), (4, None), (5, passage)]
