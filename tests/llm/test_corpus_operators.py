@@ -155,6 +155,13 @@ def test_repeated_passages_stay_once(spark):
     assert {tuple(r) for r in got.collect()} == {(2, 0, 1, 1), (5, 0, 1, 1)}
 
 
+def test_passages_of_short_lines_are_found(spark):
+    passage = "\n".join(text(9, 40 + i) for i in range(12))
+    rows = [(1, text(30, 60) + "\n" + passage), (2, "own words\n" + passage + "\nand an end"), (3, "\n".join(text(9, 70 + i) for i in range(12)))]
+    got = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in got} == {(2, 1)} and len({r.line for r in got}) >= 6
+
+
 def test_regions_too_large_for_a_task_keep_all_links(spark, monkeypatch):
     measure, split = regions._measure, []
     monkeypatch.setattr(regions, "LARGEST", 8)

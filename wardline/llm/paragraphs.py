@@ -1,6 +1,7 @@
 """Remove passages that repeat across documents, compared paragraph by paragraph.
 
-A paragraph is a line of at least ``least_words`` words. MinHash values of its five-word shingles
+A paragraph is a line of at least ``least_words`` words, or neighbouring shorter lines that have as many together;
+their borders depend on what the lines say, so that copies are cut alike. MinHash values of its five-word shingles
 are cut into bands, as many as give near copies the wanted chance to agree in one. Paragraphs
 that collide are verified with their exact Jaccard similarity, and links are followed to connected
 components. The first paragraph of a component (smallest doc_id, then line) stays; the others go.
@@ -41,35 +42,58 @@ def _factors(count: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, count, dtype=np.uint64) | np.uint64(1)
 
 
+def first_lines(rows: np.ndarray, sizes: np.ndarray, keys: np.ndarray, least_words: int) -> np.ndarray:
+    """Where paragraphs begin among lines with words, given each line's text, number of words and hash.
+
+    Borders between short lines are tried from the largest hash down, and go if the paragraph on either side is too short.
+    """
+    begins = np.ones(len(rows), bool)
+    short = sizes < least_words
+    borders = np.flatnonzero(short[1:] & short[:-1] & (rows[1:] == rows[:-1])) + 1
+    words, first, last = sizes.tolist(), list(range(len(rows))), list(range(len(rows)))
+    for i in borders[np.argsort(~keys[borders], kind="stable")].tolist():
+        start, end = first[i - 1], last[i]
+        if words[start] < least_words or words[i] < least_words:
+            words[start] += words[i]
+            first[end], last[start] = start, end
+            begins[i] = False
+    return np.flatnonzero(begins)
+
+
 def paragraphs_of(texts: pa.Array, least_words: int):
-    """Of each paragraph: its text's row, its line, its text, and the sizes and hashes of its shingle runs."""
+    """Of each paragraph: its text's row, its first and last line, and the sizes and hashes of its shingle runs."""
     rows, lines, found = [], [], []
     for row, text in enumerate(texts.to_pylist()):
-        for line, paragraph in enumerate((text or "").split("\n")):
-            if len(paragraph) >= 2 * least_words - 1:
+        for line, words in enumerate((text or "").split("\n")):
+            if words:
                 rows.append(row)
                 lines.append(line)
-                found.append(paragraph)
-    column = pa.array(found, pa.string())
-    hashes, starts, ends = word_spans(column)
+                found.append(words)
+    hashes, starts, ends = word_spans(pa.array(found, pa.string()))
+    full = np.flatnonzero(ends > starts)
+    rows, lines, starts, ends = np.array(rows, np.int64)[full], np.array(lines, np.int64)[full], starts[full], ends[full]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
+    first = first_lines(rows, ends - starts, mix(sums[ends] - sums[starts]), least_words)
+    last = np.append(first[1:], len(rows))[: len(first)] - 1
+    starts, ends = starts[first], ends[last]
     kept = np.flatnonzero(ends - starts >= least_words)
-    grams, first = run_hashes(hashes, starts, ends, WORDS)
-    low = np.searchsorted(first, starts[kept])
-    high = np.searchsorted(first, ends[kept] - WORDS, side="right")
-    return np.array(rows, np.int64)[kept], np.array(lines, np.int64)[kept], column.take(pa.array(kept)), grams, low, high
+    grams, at = run_hashes(hashes, starts, ends, WORDS)
+    low = np.searchsorted(at, starts[kept])
+    high = np.searchsorted(at, ends[kept] - WORDS, side="right")
+    return rows[first[kept]], lines[first[kept]], lines[last[kept]], grams, low, high
 
 
 def paragraph_keys(docs: DataFrame, least_words: int) -> DataFrame:
-    """doc_id, line and key of each paragraph; equal shingle sets have equal keys."""
+    """doc_id, first and last line and key of each paragraph; equal shingle sets have equal keys."""
     def run(batches):
         for part in text_slices(batches):
-            rows, lines, _, grams, low, high = paragraphs_of(part.column("text"), least_words)
+            rows, lines, last, grams, low, high = paragraphs_of(part.column("text"), least_words)
             keys = [set_key(np.unique(grams[a:b])) for a, b in zip(low.tolist(), high.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(rows)), pa.array(lines), pa.array(keys, pa.int64())],
-                ["doc_id", "line", "key"])
+                [part.column("doc_id").take(pa.array(rows)), pa.array(lines), pa.array(last), pa.array(keys, pa.int64())],
+                ["doc_id", "line", "last", "key"])
 
-    return docs.mapInArrow(run, "doc_id long, line long, key long")
+    return docs.mapInArrow(run, "doc_id long, line long, last long, key long")
 
 
 def paragraph_marks(docs: DataFrame, least_words: int, bands: int) -> DataFrame:
@@ -100,38 +124,38 @@ def paragraph_marks(docs: DataFrame, least_words: int, bands: int) -> DataFrame:
 
 
 def chosen_paragraphs(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """region and text of the paragraphs at (doc_id, line); rows of a repeated doc_id may lack the line."""
-    lines = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("line", "region")).alias("wanted"))
+    """region and text of the paragraphs at (doc_id, line, last); rows of a repeated doc_id may lack the line."""
+    lines = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("line", "last", "region")).alias("wanted"))
 
     def run(batches):
         for part in text_slices(batches):
             out = []
             for row in part.to_pylist():
                 lines = (row["text"] or "").split("\n")
-                out += [{"region": w["region"], "text": lines[w["line"]]} for w in row["wanted"] if w["line"] < len(lines)]
+                out += [{"region": w["region"], "text": "\n".join(lines[w["line"] : w["last"] + 1])} for w in row["wanted"] if w["line"] < len(lines)]
             yield pa.RecordBatch.from_pylist(out, pa.schema([("region", pa.int64()), ("text", pa.string())]))
 
     return docs.join(lines, "doc_id").select("text", "wanted").mapInArrow(run, "region long, text string")
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
-    """doc_id and line of each paragraph to remove, with the doc_id and line of the one that stays."""
+    """doc_id and line of each line to remove, with the doc_id and first line of the paragraph that stays."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     folder = f"{fresh_dir(docs.sparkSession, 'paragraphs')}/keys"
     paragraph_keys(docs, least_words).write.parquet(folder)
     keys = docs.sparkSession.read.parquet(folder)
-    first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                    F.max(F.struct("doc_id", "line")).alias("last"))
+    first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "line", "last")).alias("first"),
+                                    F.max(F.struct("doc_id", "line", "last")).alias("final"))
     groups = candidate_groups(paragraph_marks(docs, least_words, bands_for(percent)))
     chosen = groups.join(first, F.col("node") == F.col("key")).select(
-        "first.doc_id", "first.line", "key", F.col("component").alias("region"))
+        "first.doc_id", "first.line", "first.last", "key", F.col("component").alias("region"))
     joined = components(near_links(chosen, lambda some: chosen_paragraphs(docs, some), WORDS, percent))
-    sets = first.join(joined, F.col("key") == F.col("node"), "left").where("component IS NOT NULL OR first != last")
+    sets = first.join(joined, F.col("key") == F.col("node"), "left").where("component IS NOT NULL OR first != final")
     sets = sets.select("key", "first", F.coalesce("component", "key").alias("joined"))
     stays = sets.groupBy("joined").agg(F.min("first").alias("stays"))
     return (keys.join(sets.select("key", "joined").join(stays, "joined"), "key")
-            .where(F.struct("doc_id", "line") != F.col("stays"))
-            .select("doc_id", "line", F.col("stays.doc_id").alias("kept_doc_id"), F.col("stays.line").alias("kept_line")))
+            .where(F.struct("doc_id", "line", "last") != F.col("stays"))
+            .select("doc_id", F.explode(F.sequence("line", "last")).alias("line"), F.col("stays.doc_id").alias("kept_doc_id"), F.col("stays.line").alias("kept_line")))
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -150,5 +174,5 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every passage that repeats an earlier document's, with the place where it stays."""
+    """Every line of the passages that repeat an earlier document's, with the place where it stays."""
     return repeated_paragraphs(read_table(spark, root, "documents"))
