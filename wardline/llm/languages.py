@@ -19,7 +19,7 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.words import text_slices
@@ -168,17 +168,15 @@ def _judge(samples: Samples) -> LanguageJudge:
 
 
 def learn(docs: DataFrame, texts: int = 96, letters: int = 300) -> Samples:
-    """Sample text of each value of ``lang``: a part of ``letters`` characters from each of ``texts`` documents.
+    """Sample text of each value of ``lang``: a part of ``letters`` characters from each of ``texts`` documents at most.
 
-    Documents and places are picked by the hash of the text, so copies count once and no source is preferred.
+    Texts are dealt into ``texts`` classes by their hash and the lowest hash of each class is taken, at a place the hash
+    gives; copies count once and no source is preferred.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", F.xxhash64("text").alias("pick"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
-    picked = known.select("lang", "pick").distinct().withColumn("rank", rank).where(F.col("rank") <= texts)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("pick"))
     start = F.pmod("pick", F.greatest(F.length("text") - letters, F.lit(0)) + 1).cast("int") + 1
-    rows = (known.join(F.broadcast(picked.drop("rank")), ["lang", "pick"])  # at most ``texts`` rows a language
-            .groupBy("lang", "pick").agg(F.min(F.substr("text", start, F.lit(letters))).alias("part")).collect())
+    rows = (known.select("lang", "pick", F.substr("text", start, F.lit(letters)).alias("part"))
+            .groupBy("lang", F.pmod("pick", F.lit(texts)).alias("class")).agg(F.min_by("part", "pick").alias("part")).collect())
     found: dict[str, list[str]] = {}
     for row in sorted(rows):
         found.setdefault(row["lang"], []).append(row["part"])
