@@ -101,17 +101,18 @@ class RecordRun:
     """The lazily built frames of one record run over two raw tables.
 
     ``batch`` names extra key columns (such as the batch folder) so that many
-    batches are processed in one pass, each judged on its own.
+    batches are processed in one pass, each judged on its own. ``keep`` may write
+    a deduplicated frame, given with its name, and return it read back.
     """
 
     def __init__(self, raw_patients: DataFrame, raw_admissions: DataFrame,
-                 batch: tuple[str, ...] = ()):
+                 batch: tuple[str, ...] = (), keep=lambda df, name: df):
         self.batch = batch
         self.patients_tagged = validate_patients(raw_patients)
         self.admissions_tagged = validate_admissions(raw_admissions)
-        self.patients = dedup_patients(valid_rows(self.patients_tagged), batch)
-        self.admissions_flagged = flag_orphans(
-            dedup_admissions(valid_rows(self.admissions_tagged), batch), self.patients, batch)
+        self.patients = keep(dedup_patients(valid_rows(self.patients_tagged), batch), "kept_patients")
+        self.admissions_flagged = keep(flag_orphans(
+            dedup_admissions(valid_rows(self.admissions_tagged), batch), self.patients, batch), "kept_admissions")
 
     @property
     def kept_admissions(self) -> DataFrame:
