@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from wardline.plans.etl import Store
+from wardline.sources.buckets import Store
 from wardline.sources.intake import MissingColumnsError, read_intake_csv
 from wardline.sources.streams import stream_file_arrivals
 from wardline.streaming import inbox
@@ -41,26 +41,88 @@ def test_read_by_names_keeps_rows_and_file(spark):
         read_intake_csv(spark, f"{folder}/b2/patients.csv", "patients")
 
 
-def run_once(spark, inbox_dir, work):
-    store = Store(spark, f"{work}/store")
-    arrivals = stream_file_arrivals(spark, f"{inbox_dir}/*/patients.csv", "patients").unionByName(
-        stream_file_arrivals(spark, f"{inbox_dir}/*/admissions.csv", "admissions"))
-    query = inbox.start_files(arrivals, store, f"{work}/checkpoint")
-    query.awaitTermination()
-    return store
-
-
-def test_inbox_waits_for_both_files(spark):
-    inbox_dir = tempfile.mkdtemp(prefix="wardline-inbox-", dir="/tmp")
-    work = tempfile.mkdtemp(prefix="wardline-work-", dir="/tmp")
-    write(f"{inbox_dir}/b1/patients.csv", PATIENTS)
-    store = run_once(spark, inbox_dir, work)
-    assert store.read(inbox.BATCHES) is None
-    write(f"{inbox_dir}/b1/admissions.csv", ADMISSIONS)
-    store = run_once(spark, inbox_dir, work)
-    result = inbox.batch_results(store).collect()
-    assert len(result) == 1 and result[0].status == "success"
+def new_inbox(spark):
+    root = tempfile.mkdtemp(prefix="wardline-inbox-", dir="/tmp")
+    return inbox.FileInbox(Store(spark, f"{root}/store", buckets=2), f"{root}/in", f"{root}/archive"), root
+
+
+def start(spark, files, root, every=None):
+    os.makedirs(f"{root}/in", exist_ok=True)
+    arrivals = stream_file_arrivals(spark, f"{root}/in/*/patients.csv", "patients").unionByName(
+        stream_file_arrivals(spark, f"{root}/in/*/admissions.csv", "admissions"))
+    return inbox.start_files(arrivals, files, f"{root}/checkpoint{every or ''}", every)
+
+
+def attempts(files):
+    found = files.store.read(inbox.BATCHES)
+    return [] if found is None else [(r.batch_folder[-2:], r.status) for r in found.orderBy("finished_at").collect()]
+
+
+def test_batches_wait_for_both_files_and_move_after_success(spark):
+    files, root = new_inbox(spark)
+    write(f"{root}/in/b1/patients.csv", PATIENTS)
+    write(f"{root}/in/b2/patients.csv", PATIENTS)
+    write(f"{root}/in/b2/admissions.csv", ADMISSIONS.replace(",status", ",other"))
+    start(spark, files, root).awaitTermination()
+    assert attempts(files) == [("b2", "failed")]
+    write(f"{root}/in/b1/admissions.csv", ADMISSIONS)
+    start(spark, files, root).awaitTermination()
+    # The batch that failed before fails again and stops no other.
+    assert attempts(files)[-2:] == [("b2", "failed"), ("b1", "success")]
+    assert os.listdir(f"{root}/in/b1") == [] and sorted(os.listdir(f"{root}/archive/b1")) == ["admissions.csv", "patients.csv"]
+    assert len(os.listdir(f"{root}/in/b2")) == 2
     # kept: 2 patients (dates are checked by shape only) + 1 admission; rejected: 1 id + 1 orphan
-    assert (result[0].records_processed, result[0].records_rejected) == (3, 2)
-    run_once(spark, inbox_dir, work)
-    assert store.read(inbox.BATCHES).count() == 1
+    result = {r.batch_folder[-2:]: (r.status, r.records_processed, r.records_rejected) for r in inbox.batch_results(files.store).collect()}
+    assert result["b1"] == ("success", 3, 2) and result["b2"][0] == "failed"
+    errors = [r[0] for r in files.store.read("run_events").where("status = 'failed'").select("error_message").collect()]
+    assert errors and all("status" in e for e in errors)
+    # Mended, it runs without a new arrival; nothing runs twice.
+    write(f"{root}/in/b2/admissions.csv", ADMISSIONS)
+    before = len(attempts(files))
+    start(spark, files, root).awaitTermination()
+    start(spark, files, root).awaitTermination()
+    assert attempts(files)[before:] == [("b2", "success")] and os.listdir(f"{root}/in/b2") == []
+
+
+def test_crashes_repeat_no_run_and_split_no_pair(spark, monkeypatch):
+    files, root = new_inbox(spark)
+    write(f"{root}/in/b1/patients.csv", PATIENTS)
+    write(f"{root}/in/b1/admissions.csv", ADMISSIONS)
+    append, move = Store.append, inbox.move_file
+    with monkeypatch.context() as patch:
+        # Down after the ETL, before the batch is recorded.
+        patch.setattr(Store, "append", lambda self, name, df: 1 / 0 if name == inbox.BATCHES else append(self, name, df))
+        with pytest.raises(Exception):
+            start(spark, files, root).awaitTermination()
+    assert attempts(files) == []
+    stored = files.store.current("patients").collect()
+    with monkeypatch.context() as patch:
+        # Down between the two files of the batch.
+        moved = []
+        patch.setattr(inbox, "move_file", lambda *paths: 1 / 0 if moved else moved.append(move(*paths)))
+        with pytest.raises(ZeroDivisionError):
+            start(spark, files, root)
+    assert len(os.listdir(f"{root}/in/b1")) == 1
+    start(spark, files, root).awaitTermination()
+    assert attempts(files) == [("b1", "success")] and files.store.current("patients").collect() == stored
+    assert files.store.read("run_events").select("run_id").distinct().count() == 1
+    assert len(os.listdir(f"{root}/archive/b1")) == 2 and os.listdir(f"{root}/in/b1") == []
+
+
+def test_a_continuous_stream_tries_again_without_arrivals(spark):
+    import time
+
+    files, root = new_inbox(spark)
+    write(f"{root}/in/b1/patients.csv", PATIENTS)
+    write(f"{root}/in/b1/admissions.csv", "patient_external_id\n")
+    query = start(spark, files, root, "1 second")
+    try:
+        end = time.time() + 120
+        while ("b1", "failed") not in attempts(files) and time.time() < end:
+            time.sleep(1)
+        write(f"{root}/in/b1/admissions.csv", ADMISSIONS)
+        while attempts(files)[-1:] != [("b1", "success")] and time.time() < end:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert attempts(files)[-1] == ("b1", "success")

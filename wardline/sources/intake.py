@@ -31,17 +31,21 @@ def require_columns(df: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> D
                      *[c for c in keep if c in present])
 
 
-def read_intake_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read one layout of header CSV files as text, with source_file and arrival time.
+def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """All columns of header CSV files of one layout as text, with source_file and arrival time.
 
-    ``path`` may be a file, a folder or a glob. The file name comes from the
+    ``path`` may be a file, a folder, a glob or a list of them. The file name comes from the
     scan's hidden metadata column, so it costs no extra pass.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "PERMISSIVE").csv(path))
-    tagged = raw.select("*", F.col("_metadata.file_path").alias("source_file"),
-                        F.col("_metadata.file_modification_time").alias("file_arrived_at"))
-    return require_columns(tagged, entity, ("source_file", "file_arrived_at"))
+    return raw.select("*", F.col("_metadata.file_path").alias("source_file"),
+                      F.col("_metadata.file_modification_time").alias("file_arrived_at"))
+
+
+def read_intake_csv(spark: SparkSession, path: str | list[str], entity: str) -> DataFrame:
+    """The entity's required columns of incoming files, or an error if one is missing."""
+    return require_columns(scan_csv(spark, path), entity, ("source_file", "file_arrived_at"))
 
 
 def scan_summary(patients: DataFrame, admissions: DataFrame) -> DataFrame:
