@@ -1,110 +1,78 @@
 """Alerts emitted continuously as runs, snapshots and triage requests arrive.
 
-Each source is its own streaming query with a foreachBatch body that:
-stages the micro-batch under its epoch (exactly-once on retry), recomputes
-alerts only for the keys the batch touched (its run ids, its UTC triage
-days, its snapshots) from the staged history, and appends the alerts not
-emitted before under the same epoch. Work per micro-batch follows the keys
-it touches, not the whole history; restarts resume from the checkpoint and
-never emit an alert twice.
+Each source is one streaming query of Spark's own stateful operators. The state remembers the ids that were seen:
+one alert is emitted for each run, snapshot and request, in whatever order rows arrive and however often they
+are sent. The results go to Parquet sinks that take in each micro-batch exactly once, so a stop and restart neither loses
+nor repeats an alert. A micro-batch costs what it brings; earlier alerts are never read.
+
+- A run alerts once it has both a start and a failed finish; a later success doesn't withdraw the alert.
+- A triage alert names the patient's id, and these ids number a day's requests in order of time. A late
+  request moves the numbers behind it, so the sink keeps request ids and the patient's id is looked up on reading.
+
+State grows with the number of ids. On long streams keep it outside the JVM's heap with
+``ROCKSDB_CONF`` in the session's settings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.functions.timewindow import utc_day
 from wardline.operators import alerts as A
 from wardline.operators import triage as T
-from wardline.operators.runs import fold_run_events
-from wardline.sources.tables import read_if_written
 
-ALERT_KEY = ("alert_type", "source_id", "created_at")
-RUN_BUCKETS = 16
-PART = "_part"
+ROCKSDB_CONF = {"spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+RUNS, QUALITY, TRIAGE = "runs", "quality", "triage"
+ALERT_SCHEMA = "alert_type string, severity string, source string, source_id string, created_at timestamp"
+REQUEST_SCHEMA = "request_id long, received_at timestamp, level string"
 
 
-class AlertSink:
-    """The foreachBatch body for one source kind.
+def failed_runs(events: DataFrame) -> DataFrame:
+    """One alert per run with a start and a failed finish."""
+    c = F.col
+    starts = events.filter(c("event") == "start").dropDuplicates(["run_id"]).select(
+        c("run_id").alias("id"), c("event_at").alias("started_at"), "trigger_type")
+    failures = events.filter((c("event") == "finish") & (c("status") == "failed")).dropDuplicates(["run_id"]).select(
+        c("run_id").alias("failed_id"), "status", "error_message")
+    return A.run_failed(starts.join(failures, c("id") == c("failed_id"))).select(*A.FEED_COLUMNS)
 
-    ``part`` maps a source row to the staging partition that holds all rows
-    its alerts depend on (a run-id bucket, the month of a UTC day). A micro-batch then
-    reads back only the partitions it touched, so its cost follows the
-    batch, not the history.
-    """
 
-    def __init__(self, root: str, kind: str, compute, part=None):
-        self.root, self.kind, self.compute, self.part = root.rstrip("/"), kind, compute, part
-
-    def _read(self, spark, name):
-        return read_if_written(spark, f"{self.root}/{name}/kind={self.kind}")
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        epoch = int(epoch_id)
-        part = self.part(batch) if self.part is not None else F.lit("all")
-        staged = batch.withColumn(PART, part.cast("string")).withColumn("epoch", F.lit(epoch))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART, "epoch").parquet(f"{self.root}/staged/kind={self.kind}"))
-        # The touched partition values: at most the run buckets or the days in the batch.
-        touched = [r[0] for r in staged.select(PART).distinct().collect()]
-        history = self._read(spark, "staged").filter(F.col(PART).cast("string").isin(touched))
-        fresh = self.compute(batch, history.drop("epoch", PART))
-        emitted = self._read(spark, "emitted")
-        if emitted is not None:
-            fresh = fresh.join(emitted.filter(F.col("epoch") < epoch).select(*ALERT_KEY),
-                               list(ALERT_KEY), "left_anti")
-        (fresh.select(*A.FEED_COLUMNS).dropDuplicates(list(ALERT_KEY))
-         .withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-         .parquet(f"{self.root}/emitted/kind={self.kind}"))
-
-
-def run_alerts(batch: DataFrame, history: DataFrame) -> DataFrame:
-    touched = batch.select("run_id").distinct()
-    events = history.join(touched, "run_id", "left_semi")
-    return A.run_failed(fold_run_events(events))
-
-
-def quality_alerts(threshold: float = A.DEFAULT_THRESHOLD):
-    def compute(batch: DataFrame, history: DataFrame) -> DataFrame:
-        return A.data_quality_low(batch, threshold)
-    return compute
-
-
-def triage_alerts(as_of):
-    def compute(batch: DataFrame, history: DataFrame) -> DataFrame:
-        days = batch.select(utc_day(F.col("received_at")).alias("_day")).distinct()
-        requests = history.withColumn("_day", utc_day(F.col("received_at"))).join(
-            days, "_day", "left_semi").drop("_day")
-        return A.triage_severe(T.register(requests, as_of))
-    return compute
-
-
-def start(runs: DataFrame, snapshots: DataFrame, requests: DataFrame, root: str,
-          checkpoint: str, as_of, threshold: float = A.DEFAULT_THRESHOLD,
-          available_now: bool = True) -> list[StreamingQuery]:
-    """Start the three alert queries; their output accumulates under ``root``/emitted."""
-    queries = []
-    def run_bucket(df):
-        return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS))
+def low_quality(snapshots: DataFrame, threshold: float) -> DataFrame:
+    """One alert per snapshot above the threshold."""
+    return A.data_quality_low(snapshots, threshold).dropDuplicates(["snapshot_id"]).select(*A.FEED_COLUMNS)
 
-    def request_month(df):
-        # A month holds whole days, so every day's numbering reads one partition.
-        return F.date_format(utc_day(F.col("received_at")), "yyyy-MM")
 
-    for kind, stream, compute, part in (("runs", runs, run_alerts, run_bucket),
-                                        ("quality", snapshots, quality_alerts(threshold), None),
-                                        ("triage", requests, triage_alerts(as_of), request_month)):
-        writer = (stream.writeStream.foreachBatch(AlertSink(root, kind, compute, part))
+def triaged_requests(requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every valid request once, with its level."""
+    valid = T.validate_intake(requests, as_of).filter(F.col("valid"))
+    return T.score(T.with_age(valid)).select("request_id", "received_at", "level").dropDuplicates(["request_id"])
+
+
+def start(runs: DataFrame, snapshots: DataFrame, requests: DataFrame, root: str, checkpoint: str, as_of: dt.date,
+          threshold: float = A.DEFAULT_THRESHOLD, every: str | None = None) -> list[StreamingQuery]:
+    """Start the three queries; what they emit is read by ``emitted``.
+
+    Without ``every`` they end once everything that has arrived is taken in; with an interval they go on.
+    """
+    queries = []
+    for kind, rows in ((RUNS, failed_runs(runs)), (QUALITY, low_quality(snapshots, threshold)),
+                       (TRIAGE, triaged_requests(requests, as_of))):
+        writer = (rows.writeStream.format("parquet").option("path", f"{root.rstrip('/')}/{kind}")
                   .option("checkpointLocation", f"{checkpoint}/{kind}"))
-        writer = (writer.trigger(availableNow=True) if available_now
-                  else writer.trigger(processingTime="30 seconds"))
-        queries.append(writer.start())
+        queries.append((writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start())
     return queries
 
 
-def emitted(spark, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/emitted").select(*A.FEED_COLUMNS)
+def emitted(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts so far; triage alerts carry the ids that all requests so far give their patients."""
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(*(f"{root.rstrip('/')}/{kind}" for kind in (RUNS, QUALITY)))
+    requests = spark.read.schema(REQUEST_SCHEMA).parquet(f"{root.rstrip('/')}/{TRIAGE}")
+    status = F.when(F.col("refused"), "refused").otherwise("registered")
+    patients = T.assign_ids(requests).select(
+        status.alias("status"), "level", F.col("triage_id").alias("external_id"), F.col("received_at").alias("triaged_at"),
+        F.lit(None).alias("reasons"), F.lit(None).alias("name"))
+    return alerts.unionByName(A.triage_severe(patients).select(*A.FEED_COLUMNS))
