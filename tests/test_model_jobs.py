@@ -3,15 +3,20 @@
 Images built here are made up for the tests.
 """
 
+import datetime as dt
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_pixels import encode_png
 from wardline.functions.decisions import threshold_class
+from wardline.operators import images as I
 from wardline.operators import model as M
 from wardline.operators import pixels as X
-from wardline.plans import training
+from wardline.plans import classification, radiographs, training
+from wardline.sources.buckets import Store
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +44,43 @@ def test_report_covers_both_splits_and_saved_model_loads(spark, job):
     assert set(report) == {(s, c) for s in ("validation", "test")
                            for c in ("Normal", "Pneumonia", "COVID-19", "overall")}
     assert 0.0 <= report["test", "overall"].accuracy <= 1.0
-    path = job.save()
-    loaded = M.LogisticRegressionModel.load(path)
-    assert loaded.numClasses == 3
+    version, loaded = classification.load_model(job.save())
+    assert version == job.version and loaded.numClasses == 3
+    assert M.digest(loaded) == M.digest(job.model)
+
+
+def test_one_saved_model_scores_each_version_once(spark, sf001, job, monkeypatch):
+    scored = []
+    score = classification.score_images
+    monkeypatch.setattr(classification, "score_images", lambda model, version, images: scored.append(images.select(
+        "object_key", "modification_time").collect()) or score(model, version, images))
+    rows = {r.object_key: r for r in training.classify_new_uploads(spark, sf001, job=job).collect()}
+    first, second = ({(r.object_key, r.modification_time) for r in part} for part in scored)
+    # Only images that can't be decoded, and so have no score, are tried again.
+    assert first and second and not first & second & {(key, r.version_time) for key, r in rows.items()}
+    assert {r.model_version for r in rows.values()} == {job.version} and {r.runs for r in rows.values()} == {1, 2}
+    replaced = {key for key, _ in first} & {key for key, _ in second}
+    assert {key for key, r in rows.items() if r.runs == 2} <= replaced
+    every = {r.object_key: r.probabilities for r in training.batch_classify(spark, sf001, job).collect()}
+    same = [key for key, r in rows.items() if (key, r.version_time) in second or key not in {k for k, _ in second}]
+    assert same and all(rows[key].probabilities == every[key] for key in same)
+
+
+def test_late_older_uploads_replace_no_newer_image(spark):
+    day = lambda n: dt.datetime(2025, 3, n)
+    store = Store(spark, tempfile.mkdtemp(prefix="wardline-store-", dir="/tmp"), buckets=2)
+
+    def take_in(run_id, *files):
+        uploads = spark.createDataFrame([(f"landing/radiographs/{name}", day(n), len(png), png) for name, n, png in files],
+                                        "path string, modification_time timestamp, length long, content binary")
+        radiographs.store_images(store, uploads, I.sync(I.ingest(uploads)), run_id)
+
+    one, two = (encode_png(np.full((40, 40), n)) for n in (1, 2))
+    take_in("first", ("HOSP-000001_a.png", 5, one), ("HOSP-000002_b.png", 5, one))
+    take_in("late", ("HOSP-000001_a.png", 3, two), ("HOSP-000003_c.png", 3, one))
+    got = {r.object_key[-5:-4]: (r.modification_time.day, bytes(r.content)) for r in radiographs.image_bytes(store).collect()}
+    assert got == {"a": (5, one), "b": (5, one), "c": (3, one)}
+    assert store.read(radiographs.IMAGE_BYTES).count() == 2
 
 
 def test_brightness_flags(spark):

@@ -8,6 +8,8 @@ macro-F1 is kept.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -40,6 +42,12 @@ def fit(train: DataFrame, reg_param: float) -> LogisticRegressionModel:
     return lr.fit(train)
 
 
+def digest(model: LogisticRegressionModel) -> str:
+    """A short name for the fitted weights: models that score differently have different names."""
+    weights = model.coefficientMatrix.toArray().tobytes() + model.interceptVector.toArray().tobytes()
+    return hashlib.sha256(weights).hexdigest()[:12]
+
+
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Add probabilities: a map from class to probability (doubles summing to 1)."""
     scored = model.transform(rows.withColumn("vec", array_to_vector("features")))

@@ -9,7 +9,10 @@ from wardline.functions.decisions import (ARGMAX_RULE, LEGACY_RULE, THRESHOLD_RU
                                           threshold_class)
 from wardline.operators import dataset as D
 from wardline.operators import evaluation as E
-from wardline.plans.radiographs import attach_radiographs
+from wardline.plans.classification import classifications, set_classifications
+from wardline.plans.radiographs import attach_radiographs, attach_to_patients
+from wardline.session import fresh_dir
+from wardline.sources.buckets import Store
 from wardline.sources.labelled import scan_labelled
 from wardline.sources.tables import read_table
 
@@ -99,20 +102,16 @@ def upload_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def set_classification(spark: SparkSession, root: str) -> DataFrame:
-    """Latest score per upload key, written onto the attached radiographs' classification table."""
-    from wardline.plans.etl import Store
-    from wardline.session import fresh_dir
-
-    rows = classify_latest(spark, root)
+    """Latest score per upload key, stored on the radiograph of that key; unmatched keys store nothing."""
     store = Store(spark, fresh_dir(spark, "store"))
-    written = store.commit("classifications", rows.filter(F.col("matched")).select(
-        F.col("image_ref").alias("object_key"), "predicted_class", "probabilities",
-        "model_version", "predicted_at", F.lit(THRESHOLD_RULE).alias("decision_rule")),
-        "scores", key=("object_key",))
-    unmatched = rows.filter(~F.col("matched"))
-    return written.select(F.col("object_key").alias("image_ref"), F.lit(True).alias("matched"),
-                          "predicted_class", "model_version", "predicted_at",
-                          "probabilities").unionByName(unmatched)
+    attach_to_patients(store, attach_radiographs(spark, root), "attach")
+    rows = store.commit("latest_scores", classify_latest(spark, root), "scores")
+    set_classifications(store, rows.filter(F.col("matched")).select(
+        F.col("image_ref").alias("object_key"), "predicted_class", "probabilities", "model_version",
+        "predicted_at", F.lit(THRESHOLD_RULE).alias("decision_rule")), "scores")
+    return classifications(store).select(
+        F.col("object_key").alias("image_ref"), F.lit(True).alias("matched"), "predicted_class", "model_version", "predicted_at",
+        "probabilities").unionByName(rows.filter(~F.col("matched")))
 
 
 def classify_latest(spark: SparkSession, root: str,

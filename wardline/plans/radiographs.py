@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,15 @@ from wardline.operators.numbering import number_within
 from wardline.operators.paging import page
 from wardline.plans import store as store_sql
 from wardline.plans.store import batched
+from wardline.session import fresh_dir
+from wardline.sources.buckets import Store
 from wardline.sources.tables import read_table
 
+IMAGE_BYTES = "image_bytes"
+# Probabilities are kept as entries, since tables with maps can't be compared.
+CLASSIFICATION_TYPE = ("struct<predicted_class:string,probabilities:array<struct<key:string,value:double>>,model_version:string,"
+                       "decision_rule:string,predicted_at:timestamp,version_time:timestamp,runs:int>")
+
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "radiograph_uploads")
@@ -25,10 +34,7 @@ def image_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingested(spark, root)
 
 
-def _new_store(spark: SparkSession):
-    from wardline.plans.etl import Store
-    from wardline.session import fresh_dir
-
+def _new_store(spark: SparkSession) -> Store:
     return Store(spark, fresh_dir(spark, "store"))
 
 
@@ -36,15 +42,59 @@ def image_sync(spark: SparkSession, root: str) -> DataFrame:
     """Per object key: versions and the stored (latest) one; the bytes are written keyed by key."""
     ing = ingested(spark, root)
     synced = I.sync(ing)
-    # Image bytes are written where the join leaves them: a second shuffle of
-    # the bytes to cluster them by key would cost more than it saves.
-    _new_store(spark).commit("images", I.stored_images(uploads(spark, root), synced), "sync")
+    store_images(_new_store(spark), uploads(spark, root), synced, "sync")
     return synced.drop("stored_path")
 
 
-def stored_images(spark: SparkSession, root: str) -> DataFrame:
-    """Latest bytes per object key."""
-    return I.stored_images(uploads(spark, root), I.sync(ingested(spark, root)))
+def store_images(store: Store, uploads_df: DataFrame, synced: DataFrame, run_id: str) -> None:
+    """Store the latest version of each object key; an older upload that comes late replaces nothing.
+
+    ``images`` has one small row a key with the digest of its bytes. The bytes lie in ``image_bytes``, once for
+    each digest whatever the number of keys and versions with the same picture, and are never copied again.
+    """
+    latest = synced.select("object_key", F.col("stored_path").alias("path"),
+                           F.col("stored_modification_time").alias("modification_time"))
+    hashed = uploads_df.select("path", "modification_time", "length", F.sha2("content", 256).alias("digest"))
+    incoming = store.commit("incoming_images", latest.join(hashed, ["path", "modification_time"]).select(
+        "object_key", "path", "modification_time", "length", "digest"), run_id)
+    new = incoming.groupBy("digest").agg(F.min(F.struct("path", "modification_time")).alias("file")).select("digest", "file.*")
+    known = store.read(IMAGE_BYTES)
+    if known is not None:
+        new = new.join(known.filter(F.col("pipeline_run_id") != run_id).select("digest"), "digest", "left_anti")
+    store.write_run_partition(IMAGE_BYTES, uploads_df.select("path", "modification_time", "content").join(
+        new, ["path", "modification_time"]).select("digest", "content", F.lit(run_id).alias("pipeline_run_id")))
+    buckets = store.touched(incoming, "object_key")
+    stored = store.current("images", buckets)
+    versions = incoming if stored is None else stored.unionByName(incoming)
+    newest = versions.groupBy("object_key").agg(
+        F.max(F.struct("modification_time", "path", "length", "digest")).alias("image")).select("object_key", "image.*")
+    store.commit_changes(run_id, {"images": (newest, ("object_key",))}, buckets)
+
+
+def image_bytes(store: Store, keys: DataFrame | None = None) -> DataFrame:
+    """Stored images with their bytes; only those of ``keys`` (column object_key) if given."""
+    images = store.current("images")
+    if keys is not None:
+        images = images.join(keys.select("object_key"), "object_key", "left_semi")
+    return images.join(store.read(IMAGE_BYTES).select("digest", "content"), "digest")
+
+
+def stored_images(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """Latest bytes per object key; only of ``keys`` if given."""
+    latest = I.sync(ingested(spark, root))
+    if keys is not None:
+        latest = latest.join(keys, "object_key", "left_semi")
+    return I.stored_images(uploads(spark, root), latest)
+
+
+def attach_to_patients(store: Store, attached: DataFrame, run_id: str) -> None:
+    """Add attached images to ``radiographs``, unclassified; keys already stored stay as they are."""
+    new = attached.filter(F.col("attached")).withColumn("classification", F.lit(None).cast(CLASSIFICATION_TYPE))
+    buckets = store.touched(new, "object_key")
+    stored = store.current("radiographs", buckets)
+    if stored is not None:
+        new = stored.unionByName(new.join(stored.select("object_key"), "object_key", "left_anti"))
+    store.commit_changes(run_id, {"radiographs": (new, ("object_key",))}, buckets)
 
 
 def attach_radiographs(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +103,7 @@ def attach_radiographs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_radiograph_intake(spark: SparkSession, uploads_df: DataFrame, patient_ids: DataFrame,
-                          store, run_id: str | None = None) -> DataFrame:
+                          store: Store, run_id: str | None = None) -> DataFrame:
     """Admit uploads, store latest bytes and first-write metadata, record the run.
 
     Writes the image store (keyed by object_key), the radiograph metadata
@@ -62,28 +112,15 @@ def run_radiograph_intake(spark: SparkSession, uploads_df: DataFrame, patient_id
     the run ledger gets images_processed = admitted files. Returns the
     one-row summary.
     """
-    import uuid
-
-    from wardline.operators.merge import insert_only
-
     run_id = run_id or str(uuid.uuid4())
     store.event(run_id, "start", "radiograph_intake", "running",
                 {"records_processed": 0, "records_rejected": 0, "images_processed": 0})
     try:
         ing = store.commit("uploads_seen", I.ingest(uploads_df), run_id)
         synced = I.sync(ing)
-        stored = store.current("images")
-        latest = I.stored_images(uploads_df, synced)
-        if stored is not None:
-            latest = stored.join(latest.select("object_key"), "object_key", "left_anti").unionByName(latest)
-        store.commit("images", latest, run_id)
+        store_images(store, uploads_df, synced, run_id)
         attached = I.attach(ing, patient_ids)
-        known = store.current("radiographs")
-        new, _ = insert_only(None if known is None else known.select(
-            F.col("object_key").alias("external_id")),
-            attached.filter(F.col("attached")).withColumn("external_id", F.col("object_key")))
-        merged = new.drop("external_id") if known is None else known.unionByName(new.drop("external_id"))
-        store.commit("radiographs", merged, run_id, key=("object_key",))
+        attach_to_patients(store, attached, run_id)
         store.append("skipped_uploads", ing.filter(F.col("skip_reason").isNotNull())
                      .withColumn("run_id", F.lit(run_id)))
         store.append("orphan_images", attached.filter(~F.col("attached"))
@@ -139,8 +176,7 @@ def image_fetch(spark: SparkSession, root: str, keys: DataFrame | None = None) -
         keys = scores.filter(~F.col("image_ref").startswith("xray_set/")).select(
             F.col("image_ref").alias("object_key"))
     wanted = keys.select("object_key").distinct()
-    stored = stored_images(spark, root).select("object_key", "length", "content",
-                                               F.lit(True).alias("_found"))
+    stored = stored_images(spark, root, wanted).select("object_key", "length", "content", F.lit(True).alias("_found"))
     return wanted.join(stored, "object_key", "left").select(
         "object_key", F.coalesce(F.col("_found"), F.lit(False)).alias("found"), "length",
         "content")

@@ -9,7 +9,6 @@ re-read.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +17,20 @@ from pyspark.sql import functions as F
 from wardline.functions.decisions import ARGMAX_RULE, THRESHOLD_RULE, argmax_class, threshold_class
 from wardline.operators import dataset as D
 from wardline.operators import evaluation as E
+from wardline.operators import images as I
 from wardline.operators import model as M
 from wardline.operators import pixels as X
+from wardline.plans.classification import (classifications, classify_uploads, save_model, score_images,
+                                           set_classifications)
 from wardline.plans.evaluation import labelled
-from wardline.plans.radiographs import stored_images
+from wardline.plans.radiographs import attach_radiographs, attach_to_patients, stored_images
+from wardline.plans.store import batched
 from wardline.session import fresh_dir
+from wardline.sources.buckets import Store
 from wardline.sources.tables import read_table
 
 MODEL_FAMILY = "wardline-logreg"
+DEFAULT_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def labelled_content(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +116,7 @@ class Training:
             if best is None or f1 > best[0]:
                 best = (f1, reg, model)
         _, self.reg_param, self.model = best
-        self.version = f"{MODEL_FAMILY}-reg{self.reg_param:g}-seed{seed}"
+        self.version = f"{MODEL_FAMILY}-{M.digest(self.model)}"
 
     def _macro_f1(self, model, split: str) -> float:
         m = self.metrics(model, split, THRESHOLD_RULE).filter(F.col("class") == "overall")
@@ -139,14 +144,12 @@ class Training:
         return out.select(F.lit(self.version).alias("model_version"), "split", "class", "support",
                           "precision", "recall", "f1", "accuracy", "macro_f1")
 
-    def save(self) -> str:
-        path = f"{self.work}/model"
-        self.model.write().overwrite().save(path)
-        self.report().write.mode("overwrite").json(f"{self.work}/metrics")
-        meta = {"model_version": self.version, "reg_param": self.reg_param}
-        self.spark.createDataFrame([(json.dumps(meta),)], "value string").write.mode(
-            "overwrite").text(f"{self.work}/version")
-        return path
+    def save(self, store: Store | None = None) -> Store:
+        """Save the model and its test report under its version; by default in a store of the job's own."""
+        store = store or Store(self.spark, f"{self.work}/store")
+        save_model(store, self.model, self.version)
+        store.append("model_reports", self.report())
+        return store
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -179,17 +182,29 @@ def training_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_classify(spark: SparkSession, root: str, job: Training | None = None) -> DataFrame:
-    """Score every stored upload that preprocesses cleanly; one row per object key."""
+    """Score every stored upload that preprocesses cleanly; one row per object key.
+
+    The classifications of attached radiographs are stored on them.
+    """
     job = job or Training(spark, root)
-    uploads = stored_images(spark, root).select(F.col("object_key").alias("image_ref"), "content")
-    feats = X.features(X.preprocess(uploads))
-    scored = M.score(job.model, feats)
-    rows = scored.select(
-        F.col("image_ref").alias("object_key"), "probabilities",
-        threshold_class(F.col("probabilities")).alias("predicted_class"),
-        F.lit(THRESHOLD_RULE).alias("decision_rule"), F.lit(job.version).alias("model_version"),
-        F.current_timestamp().alias("predicted_at"))
-    from wardline.plans.etl import Store
-
-    return Store(spark, f"{job.work}/store").commit("classifications", rows, job.version,
-                                                     key=("object_key",))
+    store = job.save()
+    attach_to_patients(store, attach_radiographs(spark, root), "attach")
+    rows = store.commit("scores", score_images(job.model, job.version, stored_images(spark, root)), "score")
+    set_classifications(store, rows, "classify")
+    return rows.drop("version_time")
+
+
+def classify_new_uploads(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                         job: Training | None = None) -> DataFrame:
+    """Two scoring runs with one saved model: over the uploads before ``cutoff``, then over all.
+
+    Returns the classifications stored on the radiographs after both.
+    """
+    store = (job or Training(spark, root)).save(Store(spark, fresh_dir(spark, "store")))
+    patients = batched(spark, root).upserted_patients().select("external_id")
+    every = read_table(spark, root, "radiograph_uploads")
+    for run_id, seen in (("before", every.filter(F.col("modification_time") < F.lit(cutoff))), ("after", every)):
+        attach_to_patients(store, I.attach(I.ingest(seen), patients), f"attach-{run_id}")
+        classify_uploads(store, seen, f"classify-{run_id}")
+    return classifications(store).select("object_key", "version_time", "runs", "probabilities", "predicted_class",
+                                         "decision_rule", "model_version")

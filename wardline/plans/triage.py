@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import triage as ops
+from wardline.session import fresh_dir
+from wardline.sources.buckets import Store
 from wardline.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -64,8 +66,10 @@ def register_into(store, incoming: DataFrame, as_of: dt.date = DEFAULT_AS_OF, ru
         highest = ops.highest_counters(stored)
     staged = store.commit("triage_register", ops.register(incoming, as_of, highest, stored), run_id)
     patients = ops.registered_patients(staged)
-    store.commit("triage_patients", patients if stored is None else stored.unionByName(patients), run_id,
-                 key=("external_id",))
+    buckets = store.touched(patients, "external_id")
+    if stored is not None:
+        patients = store.current("triage_patients", buckets).unionByName(patients)
+    store.commit_changes(run_id, {"triage_patients": (patients, ("external_id",))}, buckets)
     store.append("triage_quarantine", staged.filter(F.col("status") != "registered")
                  .select("request_id", "status", "rejection_reason", "name", "gender", "birth_date",
                          F.lit(run_id).alias("run_id")))
@@ -74,14 +78,24 @@ def register_into(store, incoming: DataFrame, as_of: dt.date = DEFAULT_AS_OF, ru
 
 def triage_register(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Register every request into a fresh store; one row per request with its outcome."""
-    from wardline.plans.etl import Store
-    from wardline.session import fresh_dir
-
     staged = register_into(Store(spark, fresh_dir(spark, "store")), requests(spark, root), as_of)
     return staged.select("request_id", "status", "external_id", "level", "score", "reasons",
                          "triaged_at", "rejection_reason")
 
 
+def register_triage_in_rounds(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The patient documents of one store after three rounds: odd request ids, even ones, then all again."""
+    store, every, rounds = Store(spark, fresh_dir(spark, "store")), requests(spark, root), []
+    for number, part in enumerate((F.col("request_id") % 2 != 0, F.col("request_id") % 2 == 0, F.lit(True)), 1):
+        outcome = register_into(store, every.filter(part), as_of, f"round-{number}")
+        rounds.append(outcome.filter(F.col("status") == "registered").select("request_id", F.lit(number).alias("round")))
+    documents = store.current("triage_patients").join(rounds[0].unionByName(rounds[1]).unionByName(rounds[2]), "request_id")
+    return documents.select(
+        "external_id", "request_id", "round", "name", "gender", "birth_date", "age", "blood_type",
+        *(F.col(f"triage.{c}").alias(c) for c in ("vital_signs", "symptoms", "risk_factors", "level", "score", "reasons", "triaged_at")),
+        "admissions", "radiographs")
+
+
 def triage_level_counts(spark: SparkSession, root: str, day: dt.date | None = None,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return ops.level_counts(register_rows(spark, root, as_of), day)
