@@ -7,6 +7,10 @@ stores, quarantine and audit tables are written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume: UTC clock, adaptive execution with skew handling
@@ -64,6 +68,12 @@ def build_session(master: str = "local[*]", app_name: str = "wardline",
     return builder.getOrCreate()
 
 
+def together(*jobs: Callable[[], Any]) -> list:
+    """Run independent Spark jobs side by side, each submitted from its own thread; their results in order."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(job) for job in jobs]]
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 

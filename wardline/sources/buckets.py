@@ -14,17 +14,19 @@ import datetime as dt
 import json
 import time
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from wardline.session import together
 from wardline.sources.tables import read_if_written
 
 RUN_EVENT_SCHEMA = ("run_id string, event string, trigger_type string, event_at timestamp, "
                     "status string, records_processed int, records_rejected int, "
                     "images_processed int, error_message string")
-BUCKETS = 32
+BUCKETS = 16  # for a store of some gigabytes; give large ones more, so that a bucket stays a few tasks' work
 BUCKET = "_bucket"
 LOG = "_commits"
 LOG_SCHEMA = "number long, run_id string, table string, bucket int, path string, schema string"
@@ -84,17 +86,18 @@ class Store:
         Rows are spread and sorted by the full key within their bucket, so one patient's many admissions
         don't end up in one task and files can be skipped by their smallest and largest keys.
         """
-        entries, written = [], {}
-        for name, (df, key) in tables.items():
+        def write(name: str, df: DataFrame, key: tuple[str, ...]) -> dict[int, str]:
             version = f"{self.path}/{name}/{run_id}-{uuid.uuid4().hex[:8]}"
             (df.withColumn(BUCKET, self.bucket(key[0])).repartitionByRange(BUCKET, *key).sortWithinPartitions(BUCKET, *key)
              .write.partitionBy(BUCKET).parquet(version))
-            filled = self._read([version], StructType([*df.schema.fields, StructField(BUCKET, IntegerType())])).select(BUCKET).distinct()
-            paths = {r[0]: f"{version}/{BUCKET}={r[0]}" for r in filled.collect()}
-            entries += [(name, bucket, paths.get(bucket), df.schema.json()) for bucket in buckets]
-            written[name] = self._read(list(paths.values()), df.schema)
-        self._log(run_id, entries)
-        return written
+            schema = StructType([*df.schema.fields, StructField(BUCKET, IntegerType())])
+            filled = self._read([version], schema).select(BUCKET).distinct().collect()
+            return {r[0]: f"{version}/{BUCKET}={r[0]}" for r in filled}
+
+        written = dict(zip(tables, together(*(partial(write, name, *table) for name, table in tables.items()))))
+        self._log(run_id, [(name, bucket, written[name].get(bucket), df.schema.json())
+                           for name, (df, _) in tables.items() for bucket in buckets])
+        return {name: self._read(list(written[name].values()), df.schema) for name, (df, _) in tables.items()}
 
     def _log(self, run_id: str, entries: list[tuple]) -> None:
         # A single file: it appears whole or not at all.
