@@ -5,87 +5,109 @@ sets that can be near at all: two near sets always share one of their rarest shi
 alike and take as many as the similarity lets them miss, and one more. Groups of sets that share marks are
 joined exactly by pivots, Voronoi regions and the triangle inequality (see ``regions``).
 
+Rarity is counted exactly over all documents. Tasks send the distinct shingles of a block of texts as sorted,
+compressed runs, one for each radix; whoever merges a radix sends back only the shingles that several sets
+hold, with their counts. A shingle of one set alone brings nothing together, so it never becomes a mark, and most
+documents have none. Near sets are also of similar size, so marks hold only between neighbouring size levels.
+
 A document without words, or with a null text, has no shingles and is linked with nothing. Fewer
 words than a shingle make one shingle of them all. Rows with a null doc_id are left out. Repeated
-rows are equal sets and keep one result row each. Other columns are ignored.
+rows are equal sets and keep one result row each. Texts count whole, whatever their length. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
 from wardline.llm.regions import candidate_groups, near_links
-from wardline.llm.words import run_hashes, set_key, shingle_sets, text_slices, word_spans
+from wardline.llm.runs import pack, unpack
+from wardline.llm.words import mix, set_key, shingle_sets, text_slices
 from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
 
-BITS = 22
-
-
-def shingle_totals(docs: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur in all texts, by the leading bits of their hash: a table of fixed size."""
-    chunk = 1 << 16
-
-    def count(batches):
-        totals = np.zeros(1 << BITS, np.int32)
-        for part in text_slices(batches):
-            grams, _ = run_hashes(*word_spans(part.column("text")), words)
-            np.add.at(totals, (grams >> np.uint64(64 - BITS)).astype(np.int64), 1)
-        for place in range(len(totals) // chunk):
-            yield row(place, totals[place * chunk : (place + 1) * chunk])
-
-    def add(batches):
-        sums = {}
-        for batch in batches:
-            for place, totals in zip(batch.column("place").to_pylist(), batch.column("totals")):
-                sums[place] = sums.get(place, np.int64(0)) + np.frombuffer(totals.as_buffer(), np.int32)
-        for place, totals in sums.items():
-            yield row(place, totals)
-
-    def row(place, totals):
-        return pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([totals.tobytes()], pa.binary())], ["place", "totals"])
-
-    kind = "place int, totals binary"
-    found = docs.select("text").mapInArrow(count, kind).repartition("place").mapInArrow(add, kind).toArrow().to_pylist()
-    totals = b"".join(row["totals"] for row in sorted(found, key=lambda row: row["place"]))
-    return np.minimum(np.frombuffer(totals, np.int64), 2**32 - 1).astype(np.uint32) if found else np.zeros(1 << BITS, np.uint32)
-
+BLOCK_BYTES = 4 << 20
+HASH_BITS = 48  # marks only bring texts together that are then compared, so shorter hashes do
 
-def set_marks(own: np.ndarray, percent: int, totals: np.ndarray) -> np.ndarray:
-    """The set's rarest shingles: as many as a near set may lack, and one more."""
-    order = np.lexsort((own, totals[(own >> np.uint64(64 - BITS)).astype(np.int64)]))
-    return own[order[: len(own) + 1 + (-percent * len(own) // 100)]]
 
+def shingle_blocks(docs: DataFrame, words: int, radixes: int) -> DataFrame:
+    """Rows of two kinds for each block of texts: its distinct shingles by radix, and one row with its documents.
 
-def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and key of each document's shingle set; the key is null for an empty set."""
-    def run(batches):
-        for part in text_slices(batches):
-            sets = list(shingle_sets(part.column("text"), words))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "key"])
-
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, key long")
-
-
-def document_marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """mark and key of each set; copies met in one task are written once."""
-    totals = shingle_totals(docs, words)
-
+    The latter has doc_id, number of shingles and set key of each document (null for an empty set), and the
+    block's distinct sets as places among its shingles.
+    """
     def run(batches):
-        for part in text_slices(batches):
-            sets = {set_key(s): s for s in shingle_sets(part.column("text"), words) if len(s)}
-            marks = [set_marks(s, percent, totals) for s in sets.values()]
-            keys = np.repeat(np.array(list(sets), np.int64), [len(m) for m in marks])
+        task = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
+            keys, sizes, sets = [], [], {}
+            for piece in text_slices([part]):
+                for own in shingle_sets(piece.column("text"), words):
+                    keys.append(int(set_key(own)) if len(own) else None)
+                    sizes.append(len(own))
+                    if len(own):
+                        sets[keys[-1]] = np.unique(own >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+            shingles, place, held = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
+            edges = np.searchsorted(shingles, np.arange(radixes + 1) * 2**HASH_BITS // radixes).tolist()
+            runs = [(r, pack(shingles[i:j], held[i:j])) for r, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+            rows = len(runs) + 1
+            lists = [pa.ListArray.from_arrays(pa.array([0] * rows + [len(c)], pa.int32()), c) for c in (
+                part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(list(sets), pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*marks, np.zeros(0, np.uint64)]).view(np.int64)), pa.array(keys)], ["mark", "key"])
-
-    return docs.select("text").mapInArrow(run, "mark long, key long")
+                [pa.array([task + number] * rows), pa.array([r for r, _ in runs] + [None], pa.int32()), pa.array([r for _, r in runs] + [None], pa.binary()),
+                 pa.array([None] * len(runs) + [pack(owner, place)], pa.binary()), *lists],
+                ["block", "radix", "run", "places", "doc_ids", "sizes", "keys", "sets"])
+
+    return docs.mapInArrow(run, "block long, radix int, run binary, places binary, doc_ids array<long>, sizes array<long>, "
+                                "keys array<long>, sets array<long>")
+
+
+def _shared(group: pa.Table) -> pa.Table:
+    """For each run of one radix its number of shingles, and place, hash and count of those that several sets hold."""
+    runs = [unpack(run, 2) for run in group.column("run").to_pylist()]
+    shingles, at = np.unique(np.concatenate([r[0] for r in runs]), return_inverse=True)
+    counts = np.zeros(len(shingles), np.int64)
+    np.add.at(counts, at, np.concatenate([r[1] for r in runs]))
+    found, start = [], 0
+    for own, _ in runs:
+        count = counts[at[start : start + len(own)]]
+        start += len(own)
+        several = np.flatnonzero(count > 1)
+        found.append(pack(several, own[several], count[several]))
+    return pa.table([group.column("block"), group.column("radix"), pa.array([len(r[0]) for r in runs], pa.int64()), pa.array(found, pa.binary())],
+                    ["block", "radix", "size", "shared"])
+
+
+def _marks(percent: int):
+    """The marks of a block's sets: the shared ones among as many rarest shingles as a near set may lack, and one more."""
+    def choose(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+        keys = np.array(blocks.column("sets")[0].as_py() if len(blocks) else [], np.int64)
+        owner, place = unpack(blocks.column("places")[0].as_py(), 2) if len(keys) else np.zeros((2, 0), np.int64)
+        totals = totals.sort_by("radix")
+        sizes = totals.column("size").to_numpy()
+        count, shingle = np.ones(sizes.sum(), np.int64), np.zeros(sizes.sum(), np.int64)
+        for first, shared in zip(np.cumsum(sizes) - sizes, totals.column("shared").to_pylist()):
+            several, own, held = unpack(shared, 3)
+            shingle[first + several], count[first + several] = own, held
+        size = np.bincount(owner, minlength=len(keys))
+        alone = np.bincount(owner[count[place] == 1], minlength=len(keys))
+        several = count[place] > 1
+        owner, place = owner[several], place[several]
+        order = np.lexsort((shingle[place], count[place], owner))
+        owner, place = owner[order], place[order]
+        rank = np.arange(len(owner)) - np.searchsorted(owner, owner) + alone[owner]
+        taken = rank < (size + 1 + (-percent * size // 100))[owner]
+        owner, place = owner[taken], place[taken]
+        # Sizes of near sets lie in the same level or in neighbouring ones.
+        level = np.floor(np.log(np.maximum(size, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)[owner] if percent < 100 else size[owner]
+        marks = [mix((shingle[place] + ((level + more) << HASH_BITS)).astype(np.uint64)).view(np.int64) for more in (0, 1)]
+        return pa.table([pa.array(np.concatenate(marks)), pa.array(np.tile(keys[owner], 2))], ["mark", "key"])
+
+    return choose
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -94,10 +116,16 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Documents are near when their sets of ``words``-word shingles share ``percent`` of their union.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    folder = f"{fresh_dir(docs.sparkSession, 'sets')}/keys"
-    shingle_keys(docs, words).write.parquet(folder)
-    keys = docs.sparkSession.read.parquet(folder)
-    groups = candidate_groups(document_marks(docs, words, percent))
+    spark = docs.sparkSession
+    folder = f"{fresh_dir(spark, 'sets')}/blocks"
+    shingle_blocks(docs, words, int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+    keys = blocks.where("radix IS NULL").select(F.inline(F.arrays_zip("doc_ids", "sizes", "keys"))).toDF("doc_id", "n_shingles", "key")
+    shared = blocks.where("radix IS NOT NULL").select("block", "radix", "run").groupBy("radix").applyInArrow(
+        _shared, "block long, radix int, size long, shared binary")
+    marks = blocks.where("radix IS NULL").select("block", "places", "sets").groupBy("block").cogroup(
+        shared.groupBy("block")).applyInArrow(_marks(percent), "mark long, key long")
+    groups = candidate_groups(marks)
     one_each = keys.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     members = groups.join(one_each, F.col("node") == F.col("key")).select(F.col("component").alias("region"), "key", "doc_id")
     joined = components(near_links(members, lambda some: docs.join(some, "doc_id"), words, percent))

@@ -28,12 +28,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.pieces import MARK, read_model
+from wardline.llm.runs import pack, unpack
 from wardline.llm.words import text_slices
 from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
@@ -49,15 +49,6 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of the same length, one behind the other; steps between neighbours are small and compress well."""
-    return zstandard.compress(b"".join(np.diff(c.astype("<i8"), prepend=0).tobytes() for c in columns), 1)
-
-
-def _unpack(data: bytes, columns: int) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(data), "<i8").reshape(columns, -1), 1)
-
-
 class TokenizerPair:
     """Both tokenizers, with the bytes and decimal digits of their ids."""
 
@@ -148,8 +139,8 @@ class BlockLinks:
         radix = pairs // (across * down)
         a_ids, b_ids = pairs // across % down * radixes + radix, pairs % across
         edges = np.searchsorted(radix, np.arange(radixes + 1)).tolist()
-        runs = [(r, _pack(a_ids[i:j], b_ids[i:j], documents[i:j])) for r, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-        return runs, _pack(np.repeat(np.arange(len(pairs)), documents), text, times)
+        runs = [(r, pack(a_ids[i:j], b_ids[i:j], documents[i:j])) for r, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+        return runs, pack(np.repeat(np.arange(len(pairs)), documents), text, times)
 
 
 @lru_cache(1)
@@ -160,7 +151,7 @@ def _pair(ranks: bytes, model: bytes) -> TokenizerPair:
 def merge_runs(runs: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Merge sorted runs of pairs; for each run, once all its pairs have passed, its number and for each of its
     pairs the documents of all runs and whether no pair of the same A id has more."""
-    opened = [_unpack(run, 3) for run in runs]
+    opened = [unpack(run, 3) for run in runs]
     starts = [np.flatnonzero(np.diff(a_ids, prepend=-1)).tolist() + [len(a_ids)] for a_ids, _, _ in opened]
     totals = [np.empty(len(a_ids), np.int64) for a_ids, _, _ in opened]
     highest = [np.empty(len(a_ids), bool) for a_ids, _, _ in opened]
@@ -218,7 +209,7 @@ def _blocks(docs: DataFrame, ranks: bytes, model: bytes, radixes: int) -> DataFr
 def _merged(group: pa.Table) -> pa.Table:
     """Merge the runs of one radix; a row for each run with its pairs' totals."""
     blocks, radix = group.column("block").to_pylist(), group.column("radix")[0].as_py()
-    rows = [(blocks[run], radix, _pack(totals, highest)) for run, totals, highest in merge_runs(group.column("run").to_pylist())]
+    rows = [(blocks[run], radix, pack(totals, highest)) for run, totals, highest in merge_runs(group.column("run").to_pylist())]
     return pa.table([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["block", "radix", "totals"])
 
 
@@ -229,8 +220,8 @@ def _with_totals(blocks: pa.Table, totals: pa.Table) -> pa.Table:
     best, total = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
     if len(totals):
         parts = totals.sort_by("radix").column("totals").to_pylist()
-        documents, highest = np.concatenate([_unpack(p, 2) for p in parts], 1)
-        pair, text, times = _unpack(blocks.column("links")[0].as_py(), 3)
+        documents, highest = np.concatenate([unpack(p, 2) for p in parts], 1)
+        pair, text, times = unpack(blocks.column("links")[0].as_py(), 3)
         np.add.at(total, text, documents[pair] * times)
         np.add.at(best, text, highest[pair] * times)
     n_a, n_b, n_groups, n_links, digest = figures.flatten()
