@@ -37,8 +37,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """doc_id, n_tokens, ids and the text decoded from them."""
-    model = pieces.read_model()
-    return pieces.decode_texts(pieces.encode_texts(docs, model), model).select(
+    return pieces.encode_and_decode(docs, pieces.read_model()).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 

@@ -93,6 +93,7 @@ def test_pieces_are_those_of_the_library(docs):
         ids = library.encode(TEXTS[row.doc_id] or "", add_bos=True, add_eos=True)
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         assert row.text == library.decode(ids)
+    assert {tuple(r) for r in pieces.encode_and_decode(docs, model).collect()} == {tuple(r) for r in rows}
 
 
 def test_token_files_round_trip(spark, docs, tmp_path):

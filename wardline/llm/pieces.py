@@ -198,9 +198,22 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     return encoded.mapInArrow(run, f"doc_id {kind}, ids binary, text string")
 
 
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """doc_id, ids and the text decoded from them, in one pass."""
+    def run(batches):
+        encoder, decoder = _encoder(model), _decoder(model)
+        for part in text_slices(batches):
+            ids = [encoder.encode(t) for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.string())],
+                                             ["doc_id", "ids", "text"])
+
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, text string")
+
+
 def digests(docs: DataFrame, model: bytes) -> DataFrame:
     """Number of ids of each text, and digests of the ids and of the text decoded from them."""
-    return decode_texts(encode_texts(docs, model), model).select(
+    return encode_and_decode(docs, model).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

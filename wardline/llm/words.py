@@ -26,17 +26,24 @@ _FOLDED_VALUES = _BYTE_VALUES[_LOWER]
 
 
 class WordCache(dict):
-    """What ``make`` gives for words seen lately; emptied when full, so memory stays bounded."""
+    """What ``make`` gives for words seen lately.
+
+    When half of ``limit`` is full, its words become the older half and the half before is dropped; a word met again
+    moves up. So frequent words stay and memory is bounded.
+    """
 
     def __init__(self, make: Callable[[str], bytes], limit: int = 600_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.half, self.older = make, limit // 2, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        made = self.make(word)
+        made = self.older.get(word)
+        if made is None:
+            made = self.make(word)
         if len(word) <= 64:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
             self[word] = made
         return made
 
