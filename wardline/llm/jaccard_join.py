@@ -32,6 +32,7 @@ from wardline.sources.tables import read_table
 
 BLOCK_BYTES = 4 << 20
 HASH_BITS = 48  # marks only bring texts together that are then compared, so shorter hashes do
+NUMBER_BITS = 40  # for the shared shingles of one radix
 
 
 def shingle_blocks(docs: DataFrame, words: int, radixes: int) -> DataFrame:
@@ -67,17 +68,21 @@ def shingle_blocks(docs: DataFrame, words: int, radixes: int) -> DataFrame:
 
 
 def _shared(group: pa.Table) -> pa.Table:
-    """For each run of one radix its number of shingles, and place, hash and count of those that several sets hold."""
+    """For each run of one radix its number of shingles, and place, number and count of those that several sets hold.
+
+    The numbers follow the order of hashes within the radix, so they stand for the shingles and take little room.
+    """
     runs = [unpack(run, 2) for run in group.column("run").to_pylist()]
-    shingles, at = np.unique(np.concatenate([r[0] for r in runs]), return_inverse=True)
-    counts = np.zeros(len(shingles), np.int64)
+    _, at = np.unique(np.concatenate([r[0] for r in runs]), return_inverse=True)
+    counts = np.zeros(len(at), np.int64)
     np.add.at(counts, at, np.concatenate([r[1] for r in runs]))
+    numbers = np.cumsum(counts > 1)
     found, start = [], 0
     for own, _ in runs:
-        count = counts[at[start : start + len(own)]]
+        place = at[start : start + len(own)]
         start += len(own)
-        several = np.flatnonzero(count > 1)
-        found.append(pack(several, own[several], count[several]))
+        several = np.flatnonzero(counts[place] > 1)
+        found.append(pack(several, numbers[place[several]], counts[place[several]]))
     return pa.table([group.column("block"), group.column("radix"), pa.array([len(r[0]) for r in runs], pa.int64()), pa.array(found, pa.binary())],
                     ["block", "radix", "size", "shared"])
 
@@ -86,16 +91,17 @@ def _marks(percent: int):
     """The marks of a block's sets: the shared ones among as many rarest shingles as a near set may lack, and one more."""
     def choose(blocks: pa.Table, totals: pa.Table) -> pa.Table:
         keys = np.array(blocks.column("sets")[0].as_py() if len(blocks) else [], np.int64)
+        chosen = np.isin(keys, blocks.column("chosen")[0].as_py() or [] if len(blocks) else [])
         owner, place = unpack(blocks.column("places")[0].as_py(), 2) if len(keys) else np.zeros((2, 0), np.int64)
         totals = totals.sort_by("radix")
         sizes = totals.column("size").to_numpy()
         count, shingle = np.ones(sizes.sum(), np.int64), np.zeros(sizes.sum(), np.int64)
-        for first, shared in zip(np.cumsum(sizes) - sizes, totals.column("shared").to_pylist()):
+        for radix, first, shared in zip(totals.column("radix").to_pylist(), np.cumsum(sizes) - sizes, totals.column("shared").to_pylist()):
             several, own, held = unpack(shared, 3)
-            shingle[first + several], count[first + several] = own, held
+            shingle[first + several], count[first + several] = own + (radix << NUMBER_BITS), held
         size = np.bincount(owner, minlength=len(keys))
         alone = np.bincount(owner[count[place] == 1], minlength=len(keys))
-        several = count[place] > 1
+        several = (count[place] > 1) & chosen[owner]
         owner, place = owner[several], place[several]
         order = np.lexsort((shingle[place], count[place], owner))
         owner, place = owner[order], place[order]
@@ -104,7 +110,7 @@ def _marks(percent: int):
         owner, place = owner[taken], place[taken]
         # Sizes of near sets lie in the same level or in neighbouring ones.
         level = np.floor(np.log(np.maximum(size, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)[owner] if percent < 100 else size[owner]
-        marks = [mix((shingle[place] + ((level + more) << HASH_BITS)).astype(np.uint64)).view(np.int64) for more in (0, 1)]
+        marks = [mix(mix(shingle[place].view(np.uint64)) + (level + more).astype(np.uint64)).view(np.int64) for more in (0, 1)]
         return pa.table([pa.array(np.concatenate(marks)), pa.array(np.tile(keys[owner], 2))], ["mark", "key"])
 
     return choose
@@ -123,7 +129,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keys = blocks.where("radix IS NULL").select(F.inline(F.arrays_zip("doc_ids", "sizes", "keys"))).toDF("doc_id", "n_shingles", "key")
     shared = blocks.where("radix IS NOT NULL").select("block", "radix", "run").groupBy("radix").applyInArrow(
         _shared, "block long, radix int, size long, shared binary")
-    marks = blocks.where("radix IS NULL").select("block", "places", "sets").groupBy("block").cogroup(
+    # Copies in several blocks are one set: the first block that holds it gives its marks.
+    chosen = (blocks.where("radix IS NULL").select("block", F.explode("sets").alias("key")).groupBy("key").agg(F.min("block").alias("of"))
+              .groupBy("of").agg(F.collect_list("key").alias("chosen")))
+    marks = blocks.where("radix IS NULL").select("block", "places", "sets").join(chosen, F.col("block") == F.col("of"), "left").select(
+        "block", "places", "sets", "chosen").groupBy("block").cogroup(
         shared.groupBy("block")).applyInArrow(_marks(percent), "mark long, key long")
     groups = candidate_groups(marks)
     one_each = keys.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
