@@ -5,6 +5,8 @@ their borders depend on what the lines say, so that copies are cut alike. MinHas
 are cut into bands, as many as give near copies the wanted chance to agree in one. Paragraphs
 that collide are verified with their exact Jaccard similarity, and links are followed to connected
 components. The first paragraph of a component (smallest doc_id, then line) stays; the others go.
+A passage that repeats inside a longer paragraph leaves the whole paragraphs unlike each other; such passages are
+found by ``passages`` and go word by word.
 
 Null and empty texts have no paragraphs. Rows with a null doc_id are left out of the result.
 Repeated rows count as copies of each other with the same place, so one of their paragraphs stays
@@ -14,6 +16,7 @@ in each. Other columns are ignored.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
+from wardline.llm.passages import repeated_runs
 from wardline.llm.regions import candidate_groups, near_links
 from wardline.llm.words import mix, run_hashes, set_key, text_slices, word_spans
 from wardline.session import fresh_dir
@@ -31,6 +35,7 @@ PERCENT = 80
 LEAST_WORDS = 20
 ROWS = 4
 RECALL = 0.995
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def bands_for(percent: int, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -158,21 +163,45 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent
             .select("doc_id", F.explode(F.sequence("line", "last")).alias("line"), F.col("stays.doc_id").alias("kept_doc_id"), F.col("stays.line").alias("kept_line")))
 
 
+def all_repeats(docs: DataFrame) -> DataFrame:
+    """Repeated paragraphs, a row for each line, and repeated runs of words, a row each with first_word and last_word.
+
+    The columns of the other kind are null. A word may be in both.
+    """
+    return repeated_paragraphs(docs).unionByName(repeated_runs(docs), allowMissingColumns=True)
+
+
 def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """doc_id and text of the documents that lose lines, without those lines."""
-    gone = repeats.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    """doc_id and text of the documents that lose lines or words, without them."""
+    gone = repeats.groupBy("doc_id").agg(F.collect_set("line").alias("gone"), F.collect_set(F.when(
+        F.col("first_word").isNotNull(), F.struct("first_word", "last_word"))).alias("runs"))
+
+    def left(text: str, gone: set[int], runs: list[dict]) -> str:
+        words = [m.span() for m in WORD.finditer(text)] if runs else []
+        cut = bytearray(len(text))
+        for run in runs:
+            # Rows of a repeated doc_id may be shorter.
+            for start, end in words[run["first_word"] : run["last_word"] + 1]:
+                cut[start:end] = b"\1" * (end - start)
+        lines, at = [], 0
+        for i, line in enumerate(text.split("\n")):
+            marks = cut[at : at + len(line)]
+            at += len(line) + 1
+            if i in gone:
+                continue
+            kept = "".join(c for c, mark in zip(line, marks) if not mark) if any(marks) else line
+            if kept == line or kept.strip():
+                lines.append(kept if kept == line else " ".join(kept.split()))
+        return "\n".join(lines)
 
     def run(batches):
         for part in text_slices(batches):
-            texts = []
-            for text, gone in zip(part.column("text").to_pylist(), part.column("gone").to_pylist()):
-                gone = set(gone)
-                texts.append(text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
+            texts = [row["text"] and left(row["text"], set(row["gone"]), row["runs"]) for row in part.to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return docs.select("doc_id", "text").join(gone, "doc_id").mapInArrow(run, "doc_id long, text string")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the passages that repeat an earlier document's, with the place where it stays."""
-    return repeated_paragraphs(read_table(spark, root, "documents"))
+    """Every line and run of words that repeats an earlier document's, with the place where it stays."""
+    return all_repeats(read_table(spark, root, "documents"))
