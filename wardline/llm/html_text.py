@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,10 @@ sin sobre su sus también todo una uno y ya
 """.split())
 
 # Elements whose whole content is left out.
-_SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|head|textarea|select|button"
-_ASIDE = frozenset("nav header footer aside form menu dialog figcaption".split())
+_SILENT = frozenset("script style noscript template svg math iframe object canvas head textarea select button".split())
+_ASIDE = frozenset("nav header footer aside form menu dialog".split())
+# Elements that hold sentences: inside an article only a whole name marks them, not a part of it.
+_WRITTEN = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 _BLOCKS = frozenset("""address article aside blockquote body br caption center dd details dialog div dl dt
 fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option
 p pre section summary table tbody td tfoot th thead title tr ul""".split())
@@ -49,10 +53,11 @@ _MARKED = re.compile(
     r"|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*"
     r"|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|alert"
     r"|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>", re.I | re.S)
+_TAG = re.compile(r"<(?:!--|[!?]|(/?)([a-z][a-z0-9:-]*))", re.I)
+_TAG_END = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+_SILENT_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in _SILENT}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_MARKED_WHOLE = re.compile(_MARKED.pattern.replace(r"[\s_-]", r"\s"), re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 SHORT, LINKED, DENSE = 70, 0.4, 0.15
@@ -69,23 +74,50 @@ class Block:
         self.aside, self.article = aside, article
 
 
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of each tag; comments and silent elements have no name.
+
+    Every character is looked at a bounded number of times, also on broken pages: a tag without an end takes the rest
+    of the page, and after an open quotation mark without its partner tags end at the next ``>``.
+    """
+    at, quoted = 0, True
+    while found := _TAG.search(page, at):
+        name, inside = (found[2] or "").lower(), found.end()
+        if found[0] == "<!--":
+            end = page.find("-->", inside) + 3
+            at = end if end > 2 else len(page)
+        else:
+            end = _TAG_END.match(page, inside) if quoted and name else None
+            if end:
+                at = end.end()
+            else:
+                quoted = quoted and not name
+                at = page.find(">", inside) + 1 or len(page)
+            if name in _SILENT and not found[1]:
+                if page[at - 2 : at] != "/>" or name not in ("svg", "math"):
+                    end = _SILENT_END[name].search(page, at)
+                    at = end.end() if end else len(page)
+                name = ""
+        yield found.start(), at, bool(found[1]), name, page[inside : at - 1] if name else ""
+
+
 def blocks(page: str) -> list[tuple[str, Block]]:
     """The page's blocks that hold text, with their text."""
     found: list[Block] = []
     open_tags: list[tuple[str, bool]] = []
+    opened = Counter()
     asides = articles = links = 0
     block = None
     at = 0
 
     def close(name: str) -> None:
         nonlocal asides, articles
-        for i in range(len(open_tags) - 1, -1, -1):
-            if open_tags[i][0] == name:
-                for tag, aside in open_tags[i:]:
-                    asides -= aside
-                    articles -= tag in ("article", "main")
-                del open_tags[i:]
-                return
+        tag = None
+        while opened[name] and tag != name:
+            tag, aside = open_tags.pop()
+            opened[tag] -= 1
+            asides -= aside
+            articles -= tag in ("article", "main")
 
     def add(text: str) -> None:
         nonlocal block
@@ -97,44 +129,45 @@ def blocks(page: str) -> list[tuple[str, Block]]:
             if links:
                 block.linked += len(text)
 
-    for token in _TOKEN.finditer(page):
-        add(page[at : token.start()])
-        at = token.end()
-        name = (token[3] or "").lower()
-        if not name:
-            continue
+    for start, end, closes, name, attributes in tags(page):
+        add(page[at:start])
+        at = end
         if name == "a":
-            links = 0 if token[2] else 1
+            links = 0 if closes else 1
         if name not in _BLOCKS:
             continue
         block = None
-        if token[2]:
+        if closes:
             links = 0
             close(name)
         elif name not in _VOID:
             if name in _OPTIONAL_END and open_tags and open_tags[-1][0] == name:
                 close(name)
-            marks = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4]))
+            marks = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+            marked = _MARKED_WHOLE if name in _WRITTEN and articles > 0 else _MARKED
             inner = name == "header" and articles > 0 and not marks
             aside = (name in _ASIDE and not inner) or name not in ("html", "body", "article", "main") and bool(
-                marks and _MARKED.search(marks) or token[4] and _HIDDEN.search(token[4]))
+                marks and marked.search(marks) or attributes and _HIDDEN.search(attributes))
             open_tags.append((name, aside))
+            opened[name] += 1
             asides += aside
             articles += name in ("article", "main")
-    rest = page[at:]
-    add(rest[: rest.rfind("<")] if re.search(r"<[a-z/!][^>]*$", rest, re.I) else rest)
+    add(page[at:])
     texts = ((" ".join(html.unescape("".join(b.parts)).split()), b) for b in found)
     return [(text, b) for text, b in texts if text]
 
 
 def first_pass(text: str, block: Block, with_article: bool) -> bool | None:
     """True for text, False for boilerplate, None where the block is too short to tell."""
-    if block.aside or block.linked > LINKED * len(text) or with_article and not block.article:
+    if block.aside or with_article and not block.article:
         return False
     words = text.lower().split()
+    dense = sum(w.strip(".,;:!?*$%&#|\"'()") in STOP_WORDS for w in words) >= DENSE * len(words)
+    if block.linked > LINKED * len(text):
+        # A sentence of an article may be one long link; lists of links have no sentences.
+        return block.article and dense and block.linked < len(text) and text[-1] in ".!?"
     if len(text) < SHORT:
         return None
-    dense = sum(w.strip(".,;:!?*$%&#|\"'()") in STOP_WORDS for w in words) >= DENSE * len(words)
     return True if dense or len(text) >= 3 * SHORT else None
 
 
