@@ -38,9 +38,9 @@ def test_every_repeat_of_fifty_words_is_found_and_nothing_short(spark):
         return found
 
     found = {r.doc_id for r in got}
-    assert later(passages.GUARANTEE) <= found - {71} <= later(passages.PIECE)
+    assert later(passages.GUARANTEE) <= found <= later(passages.PIECE)
     for r in got:
-        assert (r.kept_doc_id, r.kept_word) < (r.doc_id, r.first_word)
+        assert r.kept_doc_id < r.doc_id
         assert texts[r.doc_id][r.first_word : r.first_word + passages.PIECE] == texts[r.kept_doc_id][r.kept_word : r.kept_word + passages.PIECE]
 
 
@@ -52,7 +52,7 @@ def test_repeated_words_go_and_own_words_stay(spark):
     assert set(left) == {2}
     kept = left[2].split()
     assert kept[:30] == own[:30] and kept[-32:] == [*own[30:], "last", "line"]
-    assert len(kept) <= 62 + 2 * passages.PIECE
+    assert len(kept) <= 62 + 2 * (passages.GUARANTEE - passages.PIECE)
 
 
 def test_no_rows_without_repeats(spark):

@@ -1,9 +1,10 @@
-"""Find passages that repeat inside longer texts, wherever they begin and end.
+"""Find passages of earlier documents inside longer texts, wherever they begin and end.
 
 Every run of ``PIECE`` words has a hash. Of each ``GUARANTEE - PIECE + 1`` neighbouring runs the one with the smallest
 hash is a piece, so that equal passages choose equal pieces whatever stands around them. A passage of ``GUARANTEE`` words
 that stood earlier is therefore always found; one of ``PIECE`` words or more may be; a shorter one never is. The first
-copy of a piece (smallest doc_id, then place) stays. Neighbouring pieces found again form one run.
+copy of a piece (smallest doc_id, then place) stays, and so do its repeats inside the same document. Neighbouring pieces
+found again form one run; up to ``GUARANTEE - PIECE`` words of the passage may be left at either end of it.
 
 Null, empty and shorter texts have no pieces. Rows with a null doc_id are left out. Very long texts are hashed whole.
 Repeated rows with one doc_id are one document here. Other columns are ignored.
@@ -20,7 +21,7 @@ from wardline.llm.hot_keys import join_first_places
 from wardline.llm.words import run_hashes, text_slices, word_spans
 from wardline.session import fresh_dir
 
-PIECE = 25
+PIECE = 36
 GUARANTEE = 50
 
 
@@ -60,11 +61,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     folder = f"{fresh_dir(docs.sparkSession, 'passages')}/pieces"
     piece_places(docs).write.parquet(folder)
     places = docs.sparkSession.read.parquet(folder)
-    # A repeat inside one document must not take words of the copy that stays.
-    again = join_first_places(places, "key", ["doc_id", "word"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("word") >= F.col("first.word") + PIECE))
+    again = join_first_places(places, "key", ["doc_id", "word"]).where("doc_id != first.doc_id")
     here = Window.partitionBy("doc_id").orderBy("word")
-    begins = F.coalesce(F.col("word") > F.lag("word").over(here) + PIECE + 1, F.lit(True))
+    begins = F.coalesce(F.col("word") > F.lag("word").over(here) + PIECE, F.lit(True))
     return (again.withColumn("run", F.sum(begins.cast("long")).over(here)).groupBy("doc_id", "run")
             .agg(F.min("word").alias("first_word"), (F.max("word") + PIECE - 1).alias("last_word"),
                  F.min_by("first", "word").alias("first"))
