@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.timewindow import within
+from wardline.operators.numbering import number_within
 
 # Severity order of the feed, most severe first.
 SEVERITIES = ("critical", "high", "medium", "low")
@@ -81,3 +82,30 @@ def feed(alerts: DataFrame, severity: str | None = None) -> DataFrame:
             raise ValueError(f"unknown severity {severity!r}")
         alerts = alerts.filter(c("severity") == severity)
     return alerts.orderBy(severity_rank(c("severity")), F.desc("created_at"), F.asc("source_id"))
+
+
+def incidents(ledger: DataFrame, snapshots: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Unbroken series of failed runs, and of low-quality snapshots of a dimension, as one row each.
+
+    The finished runs and each dimension's snapshots are sequences in time. An alert's place in its sequence less its
+    place among the alerts there is the number of good rows before it, which all alerts of one incident share. Both
+    places come from range-partitioned numbering, so no sequence lies in one task.
+    """
+    c = F.col
+    runs = ledger.filter(c("finished_at").isNotNull()).select(
+        F.lit("pipeline_runs").alias("source"), F.lit("high").alias("severity"), F.lit(None).cast("string").alias("dimension"),
+        c("finished_at").alias("at"), F.lit(None).cast("long").alias("snapshot_id"), c("id"), (c("status") == "failed").alias("alert"))
+    quality = snapshots.select(
+        F.lit("data_quality_summary").alias("source"), F.lit("medium").alias("severity"), "dimension", c("recorded_at").alias("at"),
+        "snapshot_id", c("snapshot_id").cast("string").alias("id"), (c("rejection_rate") > F.lit(float(threshold))).alias("alert"))
+    sequence = ["source", "dimension"]
+    placed = number_within(runs.unionByName(quality), sequence, ["at", "snapshot_id", "id"], "place")
+    alerts = number_within(placed.filter("alert"), sequence, ["place"], "nth")
+    found = alerts.groupBy(*sequence, "severity", (c("place") - c("nth")).alias("good_before")).agg(
+        F.min_by("id", "place").alias("first_id"), F.min("at").alias("opened_at"), F.max("at").alias("last_alert_at"),
+        (F.max("place") + 1).alias("next"), F.count("*").alias("alerts"))
+    after = placed.filter(~F.coalesce("alert", F.lit(False))).select(
+        c("source").alias("_source"), c("dimension").alias("_dimension"), c("place").alias("next"), c("at").alias("closed_at"))
+    same = [c("source") == c("_source"), c("dimension").eqNullSafe(c("_dimension")), found["next"] == after["next"]]
+    return found.join(after, same, "left").select(
+        "source", "severity", "dimension", "first_id", "opened_at", "last_alert_at", "closed_at", "alerts")

@@ -61,6 +61,22 @@ class BatchedRecords:
         return store.select("external_id", *[c(f"_v.{v}").alias(v) for v in PATIENT_VALUES],
                             "created_at", "updated_at", "batches")
 
+    def patient_versions(self) -> DataFrame:
+        """Every version of each patient's record, with the time it was valid and the fields that changed.
+
+        A batch that sends an equal record begins no version. The windows hold one row per patient and batch.
+        """
+        c = F.col
+        in_order = Window.partitionBy("external_id").orderBy("ready_at", BATCH)
+        before = F.lag(F.struct(*PATIENT_VALUES)).over(in_order)
+        changed = F.array_compact(F.array(*[F.when(~c(v).eqNullSafe(c("_before")[v]), F.lit(v)) for v in PATIENT_VALUES]))
+        versions = self.kept_patients.withColumn("_before", before).withColumn(
+            "changed_fields", F.when(c("_before").isNull(), F.array().cast("array<string>")).otherwise(changed)).filter(
+            c("_before").isNull() | (F.size("changed_fields") > 0))
+        return versions.select(
+            "external_id", F.row_number().over(in_order).alias("version"), *PATIENT_VALUES, c("ready_at").alias("valid_from"),
+            F.lead("ready_at").over(in_order).alias("valid_to"), "changed_fields")
+
     def first_and_last_batch(self) -> DataFrame:
         """Per kept patient id, the first and last batch that kept it."""
         return self.kept_patients.groupBy("external_id").agg(

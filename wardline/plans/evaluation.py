@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.decisions import (ARGMAX_RULE, LEGACY_RULE, THRESHOLD_RULE, argmax_class,
@@ -11,6 +11,7 @@ from wardline.operators import dataset as D
 from wardline.operators import evaluation as E
 from wardline.plans.classification import classifications, set_classifications
 from wardline.plans.radiographs import attach_radiographs, attach_to_patients
+from wardline.plans.store import batched
 from wardline.session import fresh_dir
 from wardline.sources.buckets import Store
 from wardline.sources.labelled import scan_labelled
@@ -139,6 +140,28 @@ def classify_latest(spark: SparkSession, root: str,
         if_matched(c("probabilities")).alias("probabilities"))
 
 
+def against_diagnoses(radiographs: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Radiographs and patients of each predicted class among the patients of each diagnosis category.
+
+    ``radiographs`` has a row per radiograph with patient_external_id and predicted_class. They are counted per patient
+    first, so a patient with very many costs one row per class; one without admissions has the category ``none``.
+    """
+    c = F.col
+    counted = radiographs.groupBy("patient_external_id", "predicted_class").agg(F.count("*").alias("n"))
+    categories = admissions.select("patient_external_id", "diagnosis_category").distinct()
+    cells = counted.join(categories, "patient_external_id", "left").groupBy(
+        F.coalesce("diagnosis_category", F.lit("none")).alias("diagnosis_category"), "predicted_class").agg(
+        F.sum("n").alias("radiographs"), F.count("*").alias("patients"))
+    return cells.withColumn("share", c("radiographs") / F.sum("radiographs").over(Window.partitionBy("diagnosis_category")))
+
+
+def diagnosis_against_radiographs(spark: SparkSession, root: str) -> DataFrame:
+    """Where the model's classes and the patients' coded diagnoses agree, and where they don't."""
+    attached = attach_radiographs(spark, root).filter("attached").select(F.col("object_key").alias("image_ref"), "patient_external_id")
+    classified = classify_latest(spark, root).filter("matched AND predicted_class IS NOT NULL").select("image_ref", "predicted_class")
+    return against_diagnoses(classified.join(attached, "image_ref"), batched(spark, root).stored_admissions())
+
+
 def stored_classifications(spark: SparkSession, root: str) -> DataFrame:
     """Classifications as written on attached radiographs, with their decision rule."""
     return classify_latest(spark, root).filter(F.col("matched")).withColumn(
@@ -282,6 +305,15 @@ SELECT image_ref AS object_key, {_threshold_sql()} AS predicted_class, model_ver
        scored_at AS predicted_at, 'covid_threshold_0.35' AS decision_rule
 FROM sc WHERE matched"""
 
+DIAGNOSIS_AGAINST_RADIOGRAPHS_SQL = f"""WITH {_set_classification_cte()},
+seen AS (SELECT a.patient_external_id, {_threshold_sql()} AS predicted_class
+         FROM sc JOIN attached a ON a.object_key = sc.image_ref WHERE matched),
+coded AS (SELECT DISTINCT patient_external_id, diagnosis_category FROM store_a),
+cells AS (SELECT coalesce(diagnosis_category, 'none') AS diagnosis_category, predicted_class, count(*) AS radiographs,
+            count(DISTINCT patient_external_id) AS patients
+          FROM seen LEFT JOIN coded USING (patient_external_id) WHERE predicted_class IS NOT NULL GROUP BY ALL)
+SELECT *, radiographs / sum(radiographs) OVER (PARTITION BY diagnosis_category) AS share FROM cells"""
+
 THRESHOLD_SWEEP_SQL = f"""WITH {_EVAL},
 th AS (SELECT unnest([0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50]::DOUBLE[]) AS t),
 sp AS (SELECT ev.model_version, th.t, ev.actual, {_threshold_sql('th.t')} AS predicted

@@ -102,6 +102,11 @@ def alerts_feed(spark: SparkSession, root: str, threshold: float = A.DEFAULT_THR
     return A.feed(all_alerts(spark, root, threshold, start, end), severity)
 
 
+def alert_incidents(spark: SparkSession, root: str, threshold: float = A.DEFAULT_THRESHOLD) -> DataFrame:
+    """Lasting faults, once each: when they began, their last alert, and the good run or snapshot that ended them."""
+    return A.incidents(ledger(spark, root), snapshots(spark, root), threshold)
+
+
 def _activity(kinds: dict[str, DataFrame], start=None, end=None, newest_first=True) -> DataFrame:
     out = None
     for kind, rows in kinds.items():
@@ -304,3 +309,18 @@ GROUP BY s.metric
 UNION ALL
 SELECT 'runs_24h', count(*) FROM ledger
 WHERE started_at BETWEEN (SELECT lo FROM w) AND (SELECT hi FROM w)"""
+
+ALERT_INCIDENTS_SQL = f"""WITH {LEDGER_CTE},
+seq AS (
+  SELECT 'pipeline_runs' AS source, 'high' AS severity, NULL AS dimension, finished_at AS moment, NULL AS number, id,
+         status = 'failed' AS alert FROM ledger WHERE finished_at IS NOT NULL
+  UNION ALL
+  SELECT 'data_quality_summary', 'medium', dimension, recorded_at, snapshot_id, CAST(snapshot_id AS VARCHAR),
+         rejection_rate > 0.10 FROM quality_snapshots),
+marked AS (
+  SELECT *, count(*) FILTER (WHERE NOT alert) OVER w AS good_before, lead(moment) OVER w AS next_at, row_number() OVER w AS place
+  FROM seq WINDOW w AS (PARTITION BY source, dimension ORDER BY moment, number, id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT source, severity, dimension, (list(id ORDER BY place))[1] AS first_id, min(moment) AS opened_at,
+       max(moment) AS last_alert_at, (list(next_at ORDER BY place DESC))[1] AS closed_at, count(*) AS alerts
+FROM marked WHERE alert GROUP BY source, severity, dimension, good_before"""

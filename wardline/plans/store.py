@@ -46,6 +46,11 @@ def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
     return batched(spark, root).upsert_counts()
 
 
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each patient's record, so that past states can be looked up after later batches overwrote them."""
+    return batched(spark, root).patient_versions()
+
+
 def replace_admissions(spark: SparkSession, root: str) -> DataFrame:
     """The admission store after every ready batch, written keyed by patient, date, department.
 
@@ -187,6 +192,19 @@ store_a AS (SELECT a.* FROM kept_a a JOIN last_b l
 
 UPSERT_PATIENTS_SQL = f"WITH {_batched_cte()} SELECT * FROM store_p"
 
+PATIENT_HISTORY_SQL = f"""WITH {_batched_cte()},
+sent AS (SELECT *, row_number() OVER w AS nth, lag(name) OVER w AS n0, lag(birth_date) OVER w AS b0, lag(gender) OVER w AS g0,
+           lag(blood_type) OVER w AS t0
+         FROM kept_pb WINDOW w AS (PARTITION BY external_id ORDER BY ready_at, batch_folder)),
+diffs AS (SELECT *, CASE WHEN nth = 1 THEN [] ELSE list_filter([
+            CASE WHEN name IS DISTINCT FROM n0 THEN 'name' END, CASE WHEN birth_date IS DISTINCT FROM b0 THEN 'birth_date' END,
+            CASE WHEN gender IS DISTINCT FROM g0 THEN 'gender' END,
+            CASE WHEN blood_type IS DISTINCT FROM t0 THEN 'blood_type' END], lambda x: x IS NOT NULL) END AS changed_fields FROM sent)
+SELECT external_id, row_number() OVER v AS version, name, birth_date, gender, blood_type, ready_at AS valid_from,
+       lead(ready_at) OVER v AS valid_to, changed_fields
+FROM diffs WHERE nth = 1 OR len(changed_fields) > 0
+WINDOW v AS (PARTITION BY external_id ORDER BY ready_at, batch_folder)"""
+
 REPLACE_ADMISSIONS_SQL = f"""WITH {_batched_cte()}
 SELECT patient_external_id, admission_date, department, discharge_date, diagnosis_code,
        diagnosis_category, status, batch_folder FROM store_a"""
