@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions.decisions import (ARGMAX_RULE, LEGACY_RULE, THRESHOLD_RULE, argmax_class,
                                           threshold_class)
+from wardline.functions.timewindow import instant
 from wardline.operators import dataset as D
 from wardline.operators import evaluation as E
+from wardline.operators.calibration import calibrate
 from wardline.plans.classification import classifications, set_classifications
 from wardline.plans.radiographs import attach_radiographs, attach_to_patients
 from wardline.plans.store import batched
@@ -17,6 +19,7 @@ from wardline.sources.buckets import Store
 from wardline.sources.labelled import scan_labelled
 from wardline.sources.tables import read_table
 
+DEFAULT_CUTOFF = "2025-07-01T00:00:00Z"
 UPLOAD_REFS_EXCLUDE = "xray_set/"
 
 
@@ -69,6 +72,15 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
         "macro_f1")
 
 
+def calibrate_model_scores(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The temperature that earlier scores of each model version ask for, checked on its later ones."""
+    folder = f"{fresh_dir(spark, 'calibration')}/scores"
+    # The passes of the fit read these rows again and again.
+    _evaluated(spark, root).filter(argmax_class(F.col("probabilities")).isNotNull()).select(
+        "model_version", "actual", "scored_at", "probabilities").write.parquet(folder)
+    return calibrate(spark.read.parquet(folder), F.lit(instant(cutoff)))
+
+
 def decision_rule_comparison(spark: SparkSession, root: str) -> DataFrame:
     c = F.col
     wide = E.wide_summary(classification_metrics(spark, root), ["model_version", "rule"])
