@@ -4,12 +4,15 @@ The images, including the truncated and foreign bytes, are made up for the tests
 """
 
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wardline.functions import pixels as P
+from wardline.operators import pixels as X
 
 
 def encode_png(grey: np.ndarray, filters=(0,)) -> bytes:
@@ -151,3 +154,26 @@ def test_interlaced_images_decode():
     png = P.PNG_SIGNATURE + b"".join(struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
                                      for kind, body in parts)
     assert (P.decode_grey(png) == grey).all()
+
+
+def test_features_of_a_large_batch_take_little_memory():
+    pixels = np.random.default_rng(3).random((300, 224 * 224), dtype=np.float32)
+    column = pa.ListArray.from_arrays(pa.array(np.arange(301, dtype=np.int32) * pixels.shape[1]), pa.array(pixels.ravel()))
+    batch = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(300)]), column], names=["image_ref", "pixels"])
+    tracemalloc.start()
+    try:
+        rows = [row for part in X._feature_rows([batch]) for row in part.column("features").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rows) == 300 and peak < pixels.nbytes / 2
+    assert np.allclose([row[-2] for row in rows], pixels.mean(axis=1), atol=1e-5)
+    histogram = np.histogram(pixels[7], bins=X.HIST_BINS, range=(0.0, 1.0))[0] / pixels.shape[1]
+    assert np.array_equal(rows[7][-4 - X.HIST_BINS:-4], histogram)
+
+
+def test_turned_and_zoomed_images_are_zero_outside():
+    img = np.ones((9, 12))
+    assert np.array_equal(P.affine_sample(img, 0.0, 1.0), img)
+    small = P.affine_sample(img, 0.0, 0.25)
+    assert small[4, 5:7].all() and not small[0].any() and not small[:, 0].any()

@@ -44,12 +44,21 @@ def _float_lists(arrays, dtype=np.float32):
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(flat), mask=mask)
 
 
+def _values(column):
+    """The values of an Arrow column, one at a time; lists as NumPy arrays over the column's own memory.
+
+    A batch of pixels turned into Python numbers as a whole would take many times its size.
+    """
+    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+        return (value.values.to_numpy(zero_copy_only=False) for value in column)
+    return (value.as_py() for value in column)
+
+
 def _chunked(batches, columns, build):
     """Run ``build`` per row over input batches, yielding output batches of OUT_ROWS rows."""
     rows = []
     for batch in batches:
-        cols = [batch.column(c).to_pylist() for c in columns]
-        for values in zip(*cols):
+        for values in zip(*(_values(batch.column(c)) for c in columns)):
             rows.append(build(*values))
             if len(rows) >= OUT_ROWS:
                 yield rows
@@ -69,7 +78,7 @@ def _preprocess_rows(batches, height=MODEL_SIZE[0], width=MODEL_SIZE[1], min_sid
         h, w = grey.shape
         if h < min_side or w < min_side:
             return ref, "rejected", "too small", w, h, None
-        return ref, "ok", None, w, h, P.resize(grey, height, width) / 255.0
+        return ref, "ok", None, w, h, (P.resize(grey, height, width) / 255.0).astype(np.float32)
 
     for rows in _chunked(batches, ["image_ref", "content"], build):
         refs, status, reason, w, h, px = zip(*rows)
@@ -113,7 +122,8 @@ def _feature_rows(batches, pool=POOL, bins=HIST_BINS):
         img = np.asarray(pixels, dtype=np.float64).reshape(MODEL_SIZE)
         h, w = MODEL_SIZE
         pooled = img.reshape(h // pool, pool, w // pool, pool).mean(axis=(1, 3)).ravel()
-        hist = np.histogram(img, bins=bins, range=(0.0, 1.0))[0] / img.size
+        levels = np.minimum((img * bins).astype(np.intp), bins - 1)
+        hist = np.bincount(levels.ravel(), minlength=bins) / img.size
         edges = np.abs(np.diff(img, axis=0)).mean(), np.abs(np.diff(img, axis=1)).mean()
         return ref, np.concatenate([pooled, hist, edges, [img.mean(), img.std()]])
 
@@ -134,7 +144,7 @@ def _augment_rows(batches):
     def build(ref, copy, angle, zoom, brightness, pixels):
         img = np.asarray(pixels, dtype=np.float64).reshape(MODEL_SIZE)
         moved = P.affine_sample(img, angle, zoom)
-        return ref, copy, angle, zoom, brightness, np.clip(moved + brightness, 0.0, 1.0)
+        return ref, copy, angle, zoom, brightness, np.clip(moved + brightness, 0.0, 1.0).astype(np.float32)
 
     cols = ["image_ref", "copy", "angle", "zoom", "brightness", "pixels"]
     for rows in _chunked(batches, cols, build):

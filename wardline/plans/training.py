@@ -86,12 +86,12 @@ class Training:
         lab = labelled(spark, root)
         self.split = _write(D.stratified_split(lab, seed), f"{self.work}/split")
         content = labelled_content(spark, root).select("image_ref", "content")
-        pre = X.preprocess(content)
-        feats = X.features(pre)
+        feats = X.features(X.preprocess(content))
         if augment_copies:
             train_refs = self.split.filter(F.col("split") == "train").select(
                 F.col("path").alias("image_ref"))
-            aug = X.augment(pre.join(train_refs, "image_ref", "left_semi"), copies=augment_copies)
+            # Chosen before they are decoded: the files are far smaller than their pixels.
+            aug = X.augment(X.preprocess(content.join(train_refs, "image_ref", "left_semi")), copies=augment_copies)
             aug_feats = X.features(aug.select("image_ref", F.lit("ok").alias("status"), "pixels"))
             feats = feats.withColumn("augmented", F.lit(False)).unionByName(
                 aug_feats.withColumn("augmented", F.lit(True)))
