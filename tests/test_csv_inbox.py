@@ -126,3 +126,23 @@ def test_a_continuous_stream_tries_again_without_arrivals(spark):
     finally:
         query.stop()
     assert attempts(files)[-1] == ("b1", "success")
+
+
+def test_waiting_batches_share_one_commit_and_apply_in_order(spark):
+    files, root = new_inbox(spark)
+    for name, patient in (("b1", "Ana"), ("b2", "Bea"), ("b3", "Eva")):
+        write(f"{root}/in/{name}/patients.csv", PATIENTS.replace(" Ana ", patient))
+        write(f"{root}/in/{name}/admissions.csv", ADMISSIONS.replace("ICU", name))
+    # Another order of columns, and no rows for a patient whom the batch before had.
+    write(f"{root}/in/b2/patients.csv", "external_id,name,birth_date,gender,blood_type\nHOSP-000003,Bea,1990-01-01,F,A+\n")
+    for place, name in enumerate(("b1", "b2", "b3")):
+        for file in os.listdir(f"{root}/in/{name}"):
+            os.utime(f"{root}/in/{name}/{file}", (1_700_000_000 + place, 1_700_000_000 + place))
+    start(spark, files, root).awaitTermination()
+    assert attempts(files) == [("b1", "success"), ("b2", "success"), ("b3", "success")]
+    patients = {r.external_id: r.name for r in files.store.current("patients").collect()}
+    assert patients == {"HOSP-000001": "Eva", "HOSP-000002": "Bea", "HOSP-000003": "Bea"}
+    assert [r.department for r in files.store.current("admissions").collect()] == ["b3"]
+    counters = {r.batch_folder[-2:]: (r.records_processed, r.records_rejected) for r in inbox.batch_results(files.store).collect()}
+    assert counters == {"b1": (3, 2), "b2": (1, 2), "b3": (3, 2)}
+    assert files.store.read("_commits").select("number").distinct().count() == 1
