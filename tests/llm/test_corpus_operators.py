@@ -174,6 +174,16 @@ def test_regions_too_large_for_a_task_keep_all_links(spark, monkeypatch):
     assert split
 
 
+def test_rows_ahead_of_a_join_are_few_and_miss_none(spark):
+    rows = spark.range(-50000, 50000).withColumn("text", F.col("id").cast("string")).unionByName(
+        spark.sql("SELECT CAST(NULL AS long) AS id, 'none' AS text"))
+    wanted = spark.range(-50000, 50000, 37).where("id % 2 = 0")
+    kept = regions.probably_in(rows, wanted, "id")
+    assert kept.columns == rows.columns and kept.count() < 12000
+    assert kept.join(wanted, "id").count() == wanted.count()
+    assert regions.probably_in(rows, wanted.limit(0), "id").isEmpty()
+
+
 def test_rows_that_share_a_doc_id_keep_their_own_text(spark):
     text = " ".join(f"word{i}" for i in range(40))
     rows = [(1, "unlike " * 3 + " ".join(f"other{i}" for i in range(40))), (2, None), (2, text), (2, "short"), (3, text + " end")]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
-from wardline.llm.regions import candidate_groups, near_links
+from wardline.llm.regions import candidate_groups, near_links, probably_in
 from wardline.llm.runs import pack, unpack
 from wardline.llm.words import mix, set_key, shingle_sets, text_slices
 from wardline.session import fresh_dir
@@ -138,7 +138,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = candidate_groups(marks)
     one_each = keys.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     members = groups.join(one_each, F.col("node") == F.col("key")).select(F.col("component").alias("region"), "key", "doc_id")
-    joined = components(near_links(members, lambda some: docs.join(some, "doc_id"), words, percent))
+    joined = components(near_links(members, lambda some: probably_in(docs, some, "doc_id").join(some, "doc_id"), words, percent))
     sets = one_each.join(joined, F.col("key") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "key").alias("joined"))
     least = sets.groupBy("joined").agg(F.min("doc_id").alias("component_id"))

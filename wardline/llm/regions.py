@@ -27,6 +27,9 @@ PIVOTS = 4
 SMALL = 64
 LARGEST = 4000
 ROUNDS = 3
+BITMAP = 1 << 15  # bits in one bitmap of Spark's
+SLOTS_EACH = 16
+MOST_SLOTS = 1 << 26
 
 
 class Sets:
@@ -120,6 +123,20 @@ def candidate_groups(marks: DataFrame) -> DataFrame:
     return components(edges)
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """All rows whose integer ``name`` is in ``wanted``, and a few others: to be used ahead of a join that shuffles long texts.
+
+    Every wanted value sets one bit in bitmaps of 8 MB at most; beyond some millions of values more other rows pass.
+    """
+    slots = min(MOST_SLOTS, max(BITMAP, 1 << (SLOTS_EACH * wanted.count()).bit_length()))
+    slot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(slots))
+    part, place = F.floor(slot / BITMAP), slot % BITMAP
+    bitmaps = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return rows.join(F.broadcast(bitmaps), part == F.col("_part")).where(hit).select(rows.columns)
+
+
 def near_links(members: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
     """a and b: links between keys of one region whose shingle sets are near.
 
