@@ -174,6 +174,13 @@ def test_regions_too_large_for_a_task_keep_all_links(spark, monkeypatch):
     assert split
 
 
+def test_chance_hits_do_not_chain_groups_of_marks(spark):
+    shared = {1: [1, 2, 3], 2: [3, 4], 3: [1, 2, 3], 4: [4, 5], 5: [9], 6: [2, 1, 1]}
+    marks = spark.createDataFrame([(mark, key) for mark, keys in shared.items() for key in keys], "mark long, key long")
+    groups = regions.mark_groups(marks).groupBy("region").agg(F.sort_array(F.collect_list("key")).alias("keys")).collect()
+    assert sorted(r["keys"] for r in groups) == [[1, 2], [1, 2, 3], [3, 4], [4, 5]]
+
+
 def test_rows_ahead_of_a_join_are_few_and_miss_none(spark):
     rows = spark.range(-50000, 50000).withColumn("text", F.col("id").cast("string")).unionByName(
         spark.sql("SELECT CAST(NULL AS long) AS id, 'none' AS text"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import components
 from wardline.llm.passages import repeated_runs
-from wardline.llm.regions import candidate_groups, near_links
+from wardline.llm.regions import mark_groups, near_links, probably_in
 from wardline.llm.words import mix, run_hashes, set_key, text_slices, word_spans
 from wardline.session import fresh_dir
 from wardline.sources.tables import read_table
@@ -88,44 +88,35 @@ def paragraphs_of(texts: pa.Array, least_words: int):
     return rows[first[kept]], lines[first[kept]], lines[last[kept]], grams, low, high
 
 
-def paragraph_keys(docs: DataFrame, least_words: int) -> DataFrame:
-    """doc_id, first and last line and key of each paragraph; equal shingle sets have equal keys."""
-    def run(batches):
-        for part in text_slices(batches):
-            rows, lines, last, grams, low, high = paragraphs_of(part.column("text"), least_words)
-            keys = [set_key(np.unique(grams[a:b])) for a, b in zip(low.tolist(), high.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(rows)), pa.array(lines), pa.array(last), pa.array(keys, pa.int64())],
-                ["doc_id", "line", "last", "key"])
-
-    return docs.mapInArrow(run, "doc_id long, line long, last long, key long")
+def marked_paragraphs(docs: DataFrame, least_words: int, bands: int) -> DataFrame:
+    """doc_id, first and last line, key and the marks of each band of each paragraph; equal shingle sets have equal keys.
 
-
-def paragraph_marks(docs: DataFrame, least_words: int, bands: int) -> DataFrame:
-    """mark and key of each band of each paragraph; copies met in one task are written once."""
+    Of copies met together only one has marks; the others' are null.
+    """
     factors = _factors(bands * ROWS)
 
     def run(batches):
         for part in text_slices(batches):
-            _, _, _, grams, low, high = paragraphs_of(part.column("text"), least_words)
+            rows, lines, last, grams, low, high = paragraphs_of(part.column("text"), least_words)
             keys = np.array([set_key(np.unique(grams[a:b])) for a, b in zip(low.tolist(), high.tolist())], np.int64)
-            keys, one = np.unique(keys, return_index=True)
-            if not len(keys):
-                continue
-            bounds = np.column_stack([low[one], high[one]])
-            order = np.argsort(bounds[:, 0])
-            keys, bounds = keys[order], bounds[order].ravel()
-            grams = np.append(grams, np.uint64(0))
-            marks = []
-            for band in range(bands):
-                mark = np.full(len(keys), band, np.uint64)
-                for factor in factors[band * ROWS : (band + 1) * ROWS]:
-                    mark = mix(mark + np.minimum.reduceat(grams * factor, bounds)[::2])
-                marks.append(mark)
+            one = np.sort(np.unique(keys, return_index=True)[1])
+            marks = np.empty((len(one), bands), np.uint64)
+            if len(one):
+                bounds = np.column_stack([low[one], high[one]]).ravel()
+                grams = np.append(grams, np.uint64(0))
+                for band in range(bands):
+                    mark = np.full(len(one), band, np.uint64)
+                    for factor in factors[band * ROWS : (band + 1) * ROWS]:
+                        mark = mix(mark + np.minimum.reduceat(grams * factor, bounds)[::2])
+                    marks[:, band] = mark
+            marked = np.isin(np.arange(len(keys)), one)
+            ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(marked)]) * bands
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.tile(keys, bands))], ["mark", "key"])
+                [part.column("doc_id").take(pa.array(rows)), pa.array(lines), pa.array(last), pa.array(keys),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(marks.ravel().view(np.int64)), mask=pa.array(~marked))],
+                ["doc_id", "line", "last", "key", "marks"])
 
-    return docs.select("text").mapInArrow(run, "mark long, key long")
+    return docs.mapInArrow(run, "doc_id long, line long, last long, key long, marks array<long>")
 
 
 def chosen_paragraphs(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -140,20 +131,20 @@ def chosen_paragraphs(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 out += [{"region": w["region"], "text": "\n".join(lines[w["line"] : w["last"] + 1])} for w in row["wanted"] if w["line"] < len(lines)]
             yield pa.RecordBatch.from_pylist(out, pa.schema([("region", pa.int64()), ("text", pa.string())]))
 
-    return docs.join(lines, "doc_id").select("text", "wanted").mapInArrow(run, "region long, text string")
+    return probably_in(docs, chosen, "doc_id").join(lines, "doc_id").select("text", "wanted").mapInArrow(run, "region long, text string")
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id and line of each line to remove, with the doc_id and first line of the paragraph that stays."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     folder = f"{fresh_dir(docs.sparkSession, 'paragraphs')}/keys"
-    paragraph_keys(docs, least_words).write.parquet(folder)
-    keys = docs.sparkSession.read.parquet(folder)
+    marked_paragraphs(docs, least_words, bands_for(percent)).write.parquet(folder)
+    marked = docs.sparkSession.read.parquet(folder)
+    keys = marked.drop("marks")
     first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "line", "last")).alias("first"),
                                     F.max(F.struct("doc_id", "line", "last")).alias("final"))
-    groups = candidate_groups(paragraph_marks(docs, least_words, bands_for(percent)))
-    chosen = groups.join(first, F.col("node") == F.col("key")).select(
-        "first.doc_id", "first.line", "first.last", "key", F.col("component").alias("region"))
+    groups = mark_groups(marked.select(F.explode("marks").alias("mark"), "key"))
+    chosen = groups.join(first, "key").select("first.doc_id", "first.line", "first.last", "key", "region")
     joined = components(near_links(chosen, lambda some: chosen_paragraphs(docs, some), WORDS, percent))
     sets = first.join(joined, F.col("key") == F.col("node"), "left").where("component IS NOT NULL OR first != final")
     sets = sets.select("key", "first", F.coalesce("component", "key").alias("joined"))

@@ -113,14 +113,32 @@ def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             waiting.extend(region[inside[:, p]] for p in range(inside.shape[1]))
 
 
+def _sharing(marks: DataFrame) -> DataFrame:
+    """The rows (mark, key) of the marks that several keys have, with the smallest of these keys as ``a``."""
+    first = marks.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last")
+    return marks.join(first.select("mark", "a"), "mark")
+
+
 def candidate_groups(marks: DataFrame) -> DataFrame:
     """node and component of all keys that share a mark, directly or by a chain; rows are (mark, key)."""
     folder = f"{fresh_dir(marks.sparkSession, 'marks')}/marks"
     marks.write.parquet(folder)
     marks = marks.sparkSession.read.parquet(folder)
-    first = marks.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last")
-    edges = marks.join(first, "mark").where("key != a").select("a", F.col("key").alias("b"))
-    return components(edges)
+    return components(_sharing(marks).where("key != a").select("a", F.col("key").alias("b")))
+
+
+def mark_groups(marks: DataFrame) -> DataFrame:
+    """region and key of all keys that share a mark; rows are (mark, key) and are read twice.
+
+    Each mark is a region of its own, and marks that the same keys share are one. Chains of chance
+    hits can't grow together here, as they do in ``candidate_groups`` the more texts there are. In return a key
+    is in as many regions as it has marks, so this suits texts with few marks each.
+    """
+    folder = f"{fresh_dir(marks.sparkSession, 'marks')}/sharing"
+    _sharing(marks).select("mark", "key").distinct().write.parquet(folder)
+    sharing = marks.sparkSession.read.parquet(folder)
+    same = F.xxhash64(F.count("*"), F.min("key"), F.bit_xor(F.xxhash64("key"))).alias("region")
+    return sharing.join(sharing.groupBy("mark").agg(same), "mark").select("region", "key").distinct()
 
 
 def probably_in(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
