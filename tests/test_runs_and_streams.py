@@ -132,3 +132,32 @@ def test_triage_registration_goes_on_in_a_second_run(spark, sf001):
     numbers = sorted(int(r[0][-4:]) for r in patients.select("external_id").collect())
     assert numbers == list(range(1, len(numbers) + 1))
     assert patients.where("size(admissions) = 0 AND size(radiographs) = 0").count() == len(numbers)
+
+
+def test_files_and_tasks_of_an_inbox_dont_follow_its_folders(spark):
+    store = new_store(spark)
+    box = inbox.RowInbox(store)
+    # Patients made up for the test; each second one lacks a name and is rejected.
+    names = [f"inbox/f{n:02d}" for n in range(24)]
+    people = spark.createDataFrame(
+        [(f"HOSP-{n:06d}", "" if n % 2 else "Ana", "1990-01-01", "F", "A+", f"{name}/patients.csv")
+         for n, name in enumerate(names)],
+        "external_id string, name string, birth_date string, gender string, blood_type string, source_file string").coalesce(2)
+    rows = inbox.envelope(people.withColumn("file_arrived_at", F.timestamp_seconds(F.lit(1_700_000_000))), "patients")
+    box(rows, 0)
+    box(rows.filter(F.col("batch_folder") == names[3]), 1)
+    staged = store.read(inbox.STAGING)
+    assert staged.count() == 25 and len(staged.inputFiles()) <= 4
+    patients, admissions = box.records([names[3], names[5]])
+    assert sorted(r.external_id for r in patients.collect()) == ["HOSP-000003", "HOSP-000003", "HOSP-000005"]
+    assert admissions.isEmpty()
+
+    tasks = []
+    write = store.write_run_partition
+    store.write_run_partition = lambda name, df: tasks.append(
+        df.select(F.spark_partition_id()).distinct().count()) or write(name, df)
+    patients, admissions = box.records(names)
+    etl.run_batches(store, patients, admissions, {name: f"run-{n}" for n, name in enumerate(names)})
+    assert len(tasks) == 2 and min(tasks) > 1
+    rejected = {r.pipeline_run_id: r["count"] for r in store.read("rejected_records").groupBy("pipeline_run_id").count().collect()}
+    assert rejected == {f"run-{n}": 2 if n == 3 else 1 for n in range(1, 24, 2)}
