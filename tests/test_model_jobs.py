@@ -66,6 +66,18 @@ def test_one_saved_model_scores_each_version_once(spark, sf001, job, monkeypatch
     assert same and all(rows[key].probabilities == every[key] for key in same)
 
 
+def test_features_in_one_pass_equal_those_of_preprocessed_images(spark):
+    rng = np.random.default_rng(5)
+    images = [(f"i{n}", encode_png(rng.integers(0, 256, (40 + n, 60)))) for n in range(20)]
+    images += [("small", encode_png(np.zeros((8, 8)))), ("broken", b"\x89PNG\r\n\x1a\nxx"), ("empty", b""), ("none", None)]
+    df = spark.createDataFrame(images, "image_ref string, content binary").coalesce(1)
+    two_steps = {r.image_ref: r.features for r in X.features(X.preprocess(df)).collect()}
+    one_pass = X.image_features(df).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.image_ref: r.features for r in one_pass} == two_steps and len(one_pass) == len(two_steps) == 20
+    # One file of small images keeps more than one core busy.
+    assert len({r.task for r in one_pass}) > 1
+
+
 def test_late_older_uploads_replace_no_newer_image(spark):
     day = lambda n: dt.datetime(2025, 3, n)
     store = Store(spark, tempfile.mkdtemp(prefix="wardline-store-", dir="/tmp"), buckets=2)

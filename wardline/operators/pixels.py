@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from wardline.functions import pixels as P
 MODEL_SIZE = (224, 224)
 MIN_SIDE = 32
 OUT_ROWS = 64
+TASKS_PER_CORE = 3
 POOL = 16
 HIST_BINS = 16
 
@@ -89,9 +91,16 @@ def _preprocess_rows(batches, height=MODEL_SIZE[0], width=MODEL_SIZE[1], min_sid
             names=["image_ref", "status", "reason", "width", "height", "pixels"])
 
 
+def _spread(images: DataFrame) -> DataFrame:
+    """Images dealt over tasks for every core: a few files can hold many small images, each milliseconds of work."""
+    spark = images.sparkSession
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return images.select("image_ref", "content").repartition(tasks, "image_ref")
+
+
 def preprocess(images: DataFrame) -> DataFrame:
     """image_ref and content in; status, reason, size and 224x224 pixels in [0,1] out."""
-    return images.select("image_ref", "content").mapInArrow(_preprocess_rows, PREPROCESS_SCHEMA)
+    return _spread(images).mapInArrow(_preprocess_rows, PREPROCESS_SCHEMA)
 
 
 def _profile_rows(batches):
@@ -140,6 +149,18 @@ def features(preprocessed: DataFrame) -> DataFrame:
     return ok.mapInArrow(_feature_rows, FEATURE_SCHEMA)
 
 
+def _image_feature_rows(batches):
+    return _feature_rows(batch.filter(pc.equal(batch.column("status"), "ok")) for batch in _preprocess_rows(batches))
+
+
+def image_features(images: DataFrame) -> DataFrame:
+    """The features of preprocessed images, as ``features(preprocess(images))`` gives them, in one pass.
+
+    Pixels take many times the size of their file; here they never leave the task that decodes them.
+    """
+    return _spread(images).mapInArrow(_image_feature_rows, FEATURE_SCHEMA)
+
+
 def _augment_rows(batches):
     def build(ref, copy, angle, zoom, brightness, pixels):
         img = np.asarray(pixels, dtype=np.float64).reshape(MODEL_SIZE)

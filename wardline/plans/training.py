@@ -86,7 +86,7 @@ class Training:
         lab = labelled(spark, root)
         self.split = _write(D.stratified_split(lab, seed), f"{self.work}/split")
         content = labelled_content(spark, root).select("image_ref", "content")
-        feats = X.features(X.preprocess(content))
+        feats = X.image_features(content)
         if augment_copies:
             train_refs = self.split.filter(F.col("split") == "train").select(
                 F.col("path").alias("image_ref"))
