@@ -78,6 +78,14 @@ def test_features_in_one_pass_equal_those_of_preprocessed_images(spark):
     assert len({r.task for r in one_pass}) > 1
 
 
+def test_pixels_stay_in_the_task_that_scores_them(spark, job):
+    df = spark.createDataFrame([("a", dt.datetime(2025, 3, 1), encode_png(np.full((40, 40), 9)))],
+                               "object_key string, modification_time timestamp, content binary")
+    scored = classification.score_images(job.model, job.version, df)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [r.object_key for r in scored.collect()] == ["a"]
+
+
 def test_late_older_uploads_replace_no_newer_image(spark):
     day = lambda n: dt.datetime(2025, 3, n)
     store = Store(spark, tempfile.mkdtemp(prefix="wardline-store-", dir="/tmp"), buckets=2)

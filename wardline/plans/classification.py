@@ -47,7 +47,7 @@ def score_images(model: LogisticRegressionModel, version: str, images: DataFrame
     c = F.col
     # The key carries the time through the image steps, which know one reference.
     ref = F.to_json(F.struct("object_key", F.unix_micros("modification_time").alias("micros")))
-    scored = M.score(model, X.features(X.preprocess(images.select(ref.alias("image_ref"), "content"))))
+    scored = M.score(model, X.image_features(images.select(ref.alias("image_ref"), "content")))
     parts = F.from_json("image_ref", "object_key string, micros long")
     return scored.select(
         parts["object_key"].alias("object_key"), "probabilities", threshold_class(c("probabilities")).alias("predicted_class"),
