@@ -49,19 +49,33 @@ def test_report_covers_both_splits_and_saved_model_loads(spark, job):
     assert M.digest(loaded) == M.digest(job.model)
 
 
-def test_one_saved_model_scores_each_version_once(spark, sf001, job, monkeypatch):
+@pytest.fixture(scope="module")
+def replaced_later(spark, sf001):
+    """The tables with a later version, after the default cutoff, of every second early upload."""
+    root = tempfile.mkdtemp(prefix="wardline-uploads-", dir="/tmp")
+    for name in ("raw_patients", "raw_admissions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    uploads = spark.read.parquet(f"{sf001}/radiograph_uploads.parquet")
+    time = F.col("modification_time")
+    later = uploads.filter((time < F.lit(training.DEFAULT_CUTOFF)) & (F.crc32(F.col("path").cast("binary")) % 2 == 0))
+    uploads.unionByName(later.withColumn("modification_time", time + F.expr("INTERVAL 400 DAYS"))).write.parquet(
+        f"{root}/radiograph_uploads.parquet")
+    return root
+
+
+def test_one_saved_model_scores_each_version_once(spark, replaced_later, job, monkeypatch):
     scored = []
     score = classification.score_images
     monkeypatch.setattr(classification, "score_images", lambda model, version, images: scored.append(images.select(
         "object_key", "modification_time").collect()) or score(model, version, images))
-    rows = {r.object_key: r for r in training.classify_new_uploads(spark, sf001, job=job).collect()}
+    rows = {r.object_key: r for r in training.classify_new_uploads(spark, replaced_later, job=job).collect()}
     first, second = ({(r.object_key, r.modification_time) for r in part} for part in scored)
     # Only images that can't be decoded, and so have no score, are tried again.
     assert first and second and not first & second & {(key, r.version_time) for key, r in rows.items()}
     assert {r.model_version for r in rows.values()} == {job.version} and {r.runs for r in rows.values()} == {1, 2}
     replaced = {key for key, _ in first} & {key for key, _ in second}
     assert {key for key, r in rows.items() if r.runs == 2} <= replaced
-    every = {r.object_key: r.probabilities for r in training.batch_classify(spark, sf001, job).collect()}
+    every = {r.object_key: r.probabilities for r in training.batch_classify(spark, replaced_later, job).collect()}
     same = [key for key, r in rows.items() if (key, r.version_time) in second or key not in {k for k, _ in second}]
     assert same and all(rows[key].probabilities == every[key] for key in same)
 
@@ -86,6 +100,23 @@ def test_pixels_stay_in_the_task_that_scores_them(spark, job):
     assert [r.object_key for r in scored.collect()] == ["a"]
 
 
+def test_attachments_are_worked_out_once(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="wardline-store-", dir="/tmp"), buckets=2)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame(
+        [(f"HOSP-{n:06d}/a.png", f"HOSP-{n:06d}", "a.png", 100, dt.datetime(2025, 3, 1), n != 3) for n in range(6)],
+        "object_key string, patient_external_id string, original_filename string, file_size_bytes long, "
+        "ingested_at timestamp, attached boolean")
+    radiographs.attach_to_patients(store, rows.mapInArrow(count, rows.schema), "attach")
+    assert store.current("radiographs").count() == 5 and seen.value == 6
+
+
 def test_late_older_uploads_replace_no_newer_image(spark):
     day = lambda n: dt.datetime(2025, 3, n)
     store = Store(spark, tempfile.mkdtemp(prefix="wardline-store-", dir="/tmp"), buckets=2)
